@@ -35,3 +35,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Number of partitions used for explicit range repartitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh location in the shared checkpoint folder for a job's own output."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/stridelake-{name}-{uuid.uuid4().hex}"

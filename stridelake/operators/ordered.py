@@ -16,6 +16,12 @@ ranks and running sums are computed as a distributed prefix scan:
    most two rows per chunk: its size is bounded by the partition count, not by
    the data, and it is broadcast.
 4. Add each chunk's offset to its local results.
+
+The chunked scan costs a checkpoint and a second shuffle. It is only taken
+when it is needed: one map-side-combined count finds the largest group first,
+and when every group fits comfortably in one task (``MAX_TASK_ROWS``, which
+the session setting ``stridelake.orderedScan.maxTaskRows`` overrides) a plain
+window with a single shuffle is used.
 """
 
 from __future__ import annotations
@@ -27,6 +33,28 @@ from ..config import checkpoint_dir, default_parallelism
 
 _CHUNK = "_chunk"
 
+# Largest group a single task may rank and accumulate with a plain window.
+MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS_SETTING = "stridelake.orderedScan.maxTaskRows"
+
+
+def largest_group(df: DataFrame, group: list[str]) -> int:
+    """Row count of the largest group (0 for an empty input)."""
+    biggest = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+    return int(biggest or 0)
+
+
+def _plain_scan(df, group, order, rank, value, running, total):
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    cols = {}
+    if rank is not None:
+        cols[rank] = F.row_number().over(ordered).cast("bigint")
+    if value is not None and running is not None:
+        cols[running] = F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if value is not None and total is not None:
+        cols[total] = F.sum(value).over(Window.partitionBy(*group))
+    return df.withColumns(cols)
+
 
 def ordered_scan(
     df: DataFrame,
@@ -38,6 +66,7 @@ def ordered_scan(
     running: str | None = None,
     total: str | None = None,
     partitions: int | None = None,
+    max_task_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``rank``, a ``running`` sum and a group ``total`` of ``value``.
 
@@ -45,6 +74,15 @@ def ordered_scan(
     tie-break). Sums skip nulls: the running sum is null until the first
     non-null value, and a total over only nulls is null.
     """
+    spark = df.sparkSession
+    if max_task_rows is None:
+        max_task_rows = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS)))
+    if largest_group(df, group) <= max_task_rows:
+        return _plain_scan(df, group, order, rank, value, running, total)
+    return _chunked_scan(df, group, order, rank, value, running, total, partitions)
+
+
+def _chunked_scan(df, group, order, rank, value, running, total, partitions):
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or default_parallelism(spark)

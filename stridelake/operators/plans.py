@@ -33,21 +33,25 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "lef
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def assign_plan_ids(activities: DataFrame) -> DataFrame:
-    """Add ``plan_id`` numbering each athlete's distinct ``plan_name`` by first use.
+def plan_numbers(activities: DataFrame) -> DataFrame:
+    """``(athlete, plan_name, plan_id)``: each athlete's distinct plan names numbered by first use.
 
     Needs ``athlete``, ``plan_name`` (stored, sentinel kept) and ``start_date_local``.
     """
     first_use = activities.groupBy("athlete", "plan_name").agg(
         F.min(calendar.start_local(F.col("start_date_local"))).alias("_first_start")
     )
-    numbered = ordered_scan(
+    return ordered_scan(
         first_use,
         ["athlete"],
         [F.col("_first_start").asc_nulls_last(), F.col("plan_name").asc_nulls_first()],
         rank="_plan_rank",
     ).select("athlete", "plan_name", F.col("_plan_rank").cast("int").alias("plan_id"))
-    return _join_on(activities, numbered, ["athlete", "plan_name"])
+
+
+def assign_plan_ids(activities: DataFrame) -> DataFrame:
+    """Add ``plan_id`` numbering each athlete's distinct ``plan_name`` by first use."""
+    return _join_on(activities, plan_numbers(activities), ["athlete", "plan_name"])
 
 
 def assign_plan_ids_shared(activities: DataFrame, batch: str = "fetched_at") -> DataFrame:
@@ -81,3 +85,20 @@ def map_plan_aliases(activities: DataFrame, aliases: DataFrame, max_aliases: int
         lookup = F.broadcast(lookup)
     name = titles.read_view(F.col("plan_name"))
     return activities.join(lookup, name == F.col("_alias_name"), "left").drop("_alias_name")
+
+
+def continue_plan_ids(activities: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``plan_id`` to new activities, keeping the ids of plans already stored.
+
+    ``known`` holds stored ``(athlete, plan_name, plan_id)``. A stored name keeps
+    its id; the athlete's new names are numbered after the athlete's largest
+    stored id, by first use then name, as :func:`assign_plan_ids` numbers them.
+    """
+    known_ids = known.groupBy("athlete", "plan_name").agg(F.max("plan_id").alias("_known_id"))
+    tagged = _join_on(activities, known_ids, ["athlete", "plan_name"])
+    fresh = tagged.where(F.col("_known_id").isNull()).drop("_known_id")
+    numbered = plan_numbers(fresh).withColumnRenamed("plan_id", "_new_rank")
+    offsets = known.groupBy("athlete").agg(F.max("plan_id").alias("_offset"))
+    tagged = _join_on(_join_on(tagged, numbered, ["athlete", "plan_name"]), offsets, ["athlete"])
+    plan_id = F.coalesce(F.col("_known_id"), F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_new_rank"))
+    return tagged.withColumn("plan_id", plan_id.cast("int")).drop("_known_id", "_new_rank", "_offset")

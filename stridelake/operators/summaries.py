@@ -164,9 +164,9 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str
     Returns the group columns, ``n`` and one column per entry of ``probs``.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ordered_scan(counts, group, [F.col(value).asc()], value="_c", running="_cum", total="_n")
-    pos = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
-    aggs = [F.max("_n").alias("n")]
+    ranked = ordered_scan(counts, group, [F.col(value).asc()], value="_c", running="_cum", total="_count_total")
+    pos = {name: F.lit(p) * (F.col("_count_total") - 1) for name, p in probs.items()}
+    aggs = [F.max("_count_total").alias("n")]
     for name, position in pos.items():
         lo, hi = F.floor(position), F.ceil(position)
         aggs.append(_covering(F.col(value), lo, F.col("_cum"), F.col("_c")).alias(f"_{name}_lo"))

@@ -28,15 +28,15 @@ def weekly_volume(df: DataFrame, plan: str = "plan_id") -> DataFrame:
     nulls in both columns.
     """
     scanned = ordered_scan(
-        df, ["athlete", plan, "week_no"], session_order(), value="distance_km", running="_run", total="_total"
+        df, ["athlete", plan, "week_no"], session_order(), value="distance_km", running="_cumul", total="_week_total"
     )
     in_week = F.col(plan).isNotNull()
     return scanned.withColumns(
         {
-            "cumul_weekly_volume": F.when(in_week & F.col("distance_km").isNotNull(), F.col("_run")),
-            "total_weekly_volume": F.when(in_week, F.coalesce(F.col("_total"), F.lit(0.0))),
+            "cumul_weekly_volume": F.when(in_week & F.col("distance_km").isNotNull(), F.col("_cumul")),
+            "total_weekly_volume": F.when(in_week, F.coalesce(F.col("_week_total"), F.lit(0.0))),
         }
-    ).drop("_run", "_total")
+    ).drop("_cumul", "_week_total")
 
 
 def training_order(df: DataFrame) -> DataFrame:
