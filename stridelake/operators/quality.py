@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-QUARANTINE = T.StructType.fromDDL(
-    "source STRING, landed_file STRING, position INT, fetched_at TIMESTAMP, reason STRING, message STRING"
+QUARANTINE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("landed_file", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("message", T.StringType()),
+    ]
 )
 
 

@@ -8,127 +8,324 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+LONG = T.LongType()
+INT = T.IntegerType()
+STR = T.StringType()
+DBL = T.DoubleType()
+BOOL = T.BooleanType()
+TS = T.TimestampType()
+DATE = T.DateType()
+
+
+def schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    """A struct type of nullable fields, in the given order."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return schema(list(fields))
+
+
 # Landed activity listing: one row per record of a landed page file.
-ACTIVITY_FEED = T.StructType.fromDDL(
-    """
-    id BIGINT, landed_file STRING, position INT, fetched_at TIMESTAMP, resource_state INT,
-    athlete STRUCT<id: BIGINT, resource_state: INT>,
-    name STRING, distance DOUBLE, moving_time BIGINT, elapsed_time BIGINT,
-    total_elevation_gain DOUBLE, type STRING, sport_type STRING, workout_type INT,
-    start_date STRING, start_date_local STRING, timezone STRING, utc_offset DOUBLE,
-    achievement_count INT, kudos_count INT, comment_count INT, athlete_count INT, photo_count INT,
-    map STRUCT<id: STRING, summary_polyline: STRING, resource_state: INT>,
-    trainer BOOLEAN, commute BOOLEAN, manual BOOLEAN, private BOOLEAN, visibility STRING,
-    flagged BOOLEAN, gear_id STRING, start_latlng ARRAY<DOUBLE>, end_latlng ARRAY<DOUBLE>,
-    average_speed DOUBLE, max_speed DOUBLE, average_cadence DOUBLE, average_watts DOUBLE,
-    max_watts DOUBLE, weighted_average_watts DOUBLE, kilojoules DOUBLE, device_watts BOOLEAN,
-    has_heartrate BOOLEAN, heartrate_opt_out BOOLEAN, display_hide_heartrate_option BOOLEAN,
-    average_heartrate DOUBLE, max_heartrate DOUBLE, elev_high DOUBLE, elev_low DOUBLE,
-    upload_id BIGINT, upload_id_str STRING, external_id STRING, from_accepted_tag BOOLEAN,
-    pr_count INT, total_photo_count INT, has_kudoed BOOLEAN, suffer_score DOUBLE, message STRING
-    """
+ACTIVITY_FEED = schema(
+    [
+        ("id", LONG),
+        ("landed_file", STR),
+        ("position", INT),
+        ("fetched_at", TS),
+        ("resource_state", INT),
+        ("athlete", struct(("id", LONG), ("resource_state", INT))),
+        ("name", STR),
+        ("distance", DBL),
+        ("moving_time", LONG),
+        ("elapsed_time", LONG),
+        ("total_elevation_gain", DBL),
+        ("type", STR),
+        ("sport_type", STR),
+        ("workout_type", INT),
+        ("start_date", STR),
+        ("start_date_local", STR),
+        ("timezone", STR),
+        ("utc_offset", DBL),
+        ("achievement_count", INT),
+        ("kudos_count", INT),
+        ("comment_count", INT),
+        ("athlete_count", INT),
+        ("photo_count", INT),
+        ("map", struct(("id", STR), ("summary_polyline", STR), ("resource_state", INT))),
+        ("trainer", BOOL),
+        ("commute", BOOL),
+        ("manual", BOOL),
+        ("private", BOOL),
+        ("visibility", STR),
+        ("flagged", BOOL),
+        ("gear_id", STR),
+        ("start_latlng", T.ArrayType(DBL)),
+        ("end_latlng", T.ArrayType(DBL)),
+        ("average_speed", DBL),
+        ("max_speed", DBL),
+        ("average_cadence", DBL),
+        ("average_watts", DBL),
+        ("max_watts", DBL),
+        ("weighted_average_watts", DBL),
+        ("kilojoules", DBL),
+        ("device_watts", BOOL),
+        ("has_heartrate", BOOL),
+        ("heartrate_opt_out", BOOL),
+        ("display_hide_heartrate_option", BOOL),
+        ("average_heartrate", DBL),
+        ("max_heartrate", DBL),
+        ("elev_high", DBL),
+        ("elev_low", DBL),
+        ("upload_id", LONG),
+        ("upload_id_str", STR),
+        ("external_id", STR),
+        ("from_accepted_tag", BOOL),
+        ("pr_count", INT),
+        ("total_photo_count", INT),
+        ("has_kudoed", BOOL),
+        ("suffer_score", DBL),
+        ("message", STR),
+    ]
 )
 
 # Landed lap payloads: one row per lap record of a landed lap file.
-LAP_FEED = T.StructType.fromDDL(
-    """
-    id BIGINT, landed_file STRING, position INT, fetched_at TIMESTAMP, resource_state INT,
-    name STRING, activity STRUCT<id: BIGINT, visibility: STRING, resource_state: INT>,
-    athlete STRUCT<id: BIGINT, resource_state: INT>,
-    elapsed_time BIGINT, moving_time BIGINT, start_date STRING, start_date_local STRING,
-    distance DOUBLE, start_index INT, end_index INT, total_elevation_gain DOUBLE,
-    average_speed DOUBLE, max_speed DOUBLE, average_cadence DOUBLE, device_watts BOOLEAN,
-    average_watts DOUBLE, average_heartrate DOUBLE, max_heartrate DOUBLE,
-    lap_index INT, split INT, pace_zone INT, message STRING
-    """
+LAP_FEED = schema(
+    [
+        ("id", LONG),
+        ("landed_file", STR),
+        ("position", INT),
+        ("fetched_at", TS),
+        ("resource_state", INT),
+        ("name", STR),
+        ("activity", struct(("id", LONG), ("visibility", STR), ("resource_state", INT))),
+        ("athlete", struct(("id", LONG), ("resource_state", INT))),
+        ("elapsed_time", LONG),
+        ("moving_time", LONG),
+        ("start_date", STR),
+        ("start_date_local", STR),
+        ("distance", DBL),
+        ("start_index", INT),
+        ("end_index", INT),
+        ("total_elevation_gain", DBL),
+        ("average_speed", DBL),
+        ("max_speed", DBL),
+        ("average_cadence", DBL),
+        ("device_watts", BOOL),
+        ("average_watts", DBL),
+        ("average_heartrate", DBL),
+        ("max_heartrate", DBL),
+        ("lap_index", INT),
+        ("split", INT),
+        ("pace_zone", INT),
+        ("message", STR),
+    ]
 )
 
-LEDGER = T.StructType.fromDDL("id BIGINT")
+LEDGER = schema(
+    [
+        ("id", LONG),
+    ]
+)
 
-DEVICE_ACTIVITIES = T.StructType.fromDDL(
-    """
-    activityId BIGINT, activityName STRING, startTimeLocal STRING, startTimeGMT STRING,
-    activityType STRUCT<parentTypeId: BIGINT, typeId: BIGINT, typeKey: STRING>,
-    distance DOUBLE, duration DOUBLE, movingDuration DOUBLE, elevationGain DOUBLE,
-    averageSpeed DOUBLE, averageHR DOUBLE, maxHR DOUBLE, calories DOUBLE,
-    ownerId BIGINT, deviceId BIGINT, manufacturer STRING
-    """
+DEVICE_ACTIVITIES = schema(
+    [
+        ("activityId", LONG),
+        ("activityName", STR),
+        ("startTimeLocal", STR),
+        ("startTimeGMT", STR),
+        ("activityType", struct(("parentTypeId", LONG), ("typeId", LONG), ("typeKey", STR))),
+        ("distance", DBL),
+        ("duration", DBL),
+        ("movingDuration", DBL),
+        ("elevationGain", DBL),
+        ("averageSpeed", DBL),
+        ("averageHR", DBL),
+        ("maxHR", DBL),
+        ("calories", DBL),
+        ("ownerId", LONG),
+        ("deviceId", LONG),
+        ("manufacturer", STR),
+    ]
 )
 
-DEVICE_SPLITS = T.StructType.fromDDL(
-    """
-    file_name STRING, row_no INT, split STRING, time STRING, moving_time STRING,
-    distance DOUBLE, elev_gain DOUBLE, elev_loss DOUBLE, avg_pace STRING, avg_hr DOUBLE,
-    max_hr DOUBLE, avg_run_cadence DOUBLE, avg_stride_length DOUBLE, calories DOUBLE
-    """
+DEVICE_SPLITS = schema(
+    [
+        ("file_name", STR),
+        ("row_no", INT),
+        ("split", STR),
+        ("time", STR),
+        ("moving_time", STR),
+        ("distance", DBL),
+        ("elev_gain", DBL),
+        ("elev_loss", DBL),
+        ("avg_pace", STR),
+        ("avg_hr", DBL),
+        ("max_hr", DBL),
+        ("avg_run_cadence", DBL),
+        ("avg_stride_length", DBL),
+        ("calories", DBL),
+    ]
 )
 
 # Data columns of one watch export file, in the newer header layout. Older
 # files carry avg_stride_length instead of avg_run_cadence.
-DEVICE_SPLIT_COLUMNS = T.StructType.fromDDL(
-    """
-    split STRING, time STRING, moving_time STRING, distance DOUBLE, elev_gain DOUBLE,
-    elev_loss DOUBLE, avg_pace STRING, avg_hr DOUBLE, max_hr DOUBLE,
-    avg_run_cadence DOUBLE, avg_stride_length DOUBLE, calories DOUBLE
-    """
+DEVICE_SPLIT_COLUMNS = schema(
+    [
+        ("split", STR),
+        ("time", STR),
+        ("moving_time", STR),
+        ("distance", DBL),
+        ("elev_gain", DBL),
+        ("elev_loss", DBL),
+        ("avg_pace", STR),
+        ("avg_hr", DBL),
+        ("max_hr", DBL),
+        ("avg_run_cadence", DBL),
+        ("avg_stride_length", DBL),
+        ("calories", DBL),
+    ]
 )
 
-ACTIVITY_FIXES = T.StructType.fromDDL(
-    """
-    fix_id BIGINT, activity_id BIGINT, action STRING, field STRING, value STRING,
-    noted_at TIMESTAMP, note STRING
-    """
+ACTIVITY_FIXES = schema(
+    [
+        ("fix_id", LONG),
+        ("activity_id", LONG),
+        ("action", STR),
+        ("field", STR),
+        ("value", STR),
+        ("noted_at", TS),
+        ("note", STR),
+    ]
 )
 
-PLAN_ALIASES = T.StructType.fromDDL("plan_name STRING, plan_id INT")
+PLAN_ALIASES = schema(
+    [
+        ("plan_name", STR),
+        ("plan_id", INT),
+    ]
+)
 
 # The 33 stored activity fields, in their stored order.
-ACTIVITY = T.StructType.fromDDL(
-    """
-    id BIGINT, athlete BIGINT, name STRING, type STRING, start_date_local STRING,
-    distance DOUBLE, moving_time BIGINT, total_elevation_gain DOUBLE, sport_type STRING,
-    workout_type INT, timezone STRING, utc_offset DOUBLE, achievement_count INT,
-    kudos_count INT, comment_count INT, average_speed DOUBLE, max_speed DOUBLE,
-    average_cadence DOUBLE, average_watts DOUBLE, max_watts DOUBLE,
-    weighted_average_watts DOUBLE, kilojoules DOUBLE, device_watts BOOLEAN,
-    has_heartrate BOOLEAN, average_heartrate DOUBLE, max_heartrate DOUBLE,
-    elev_high DOUBLE, elev_low DOUBLE, upload_id_str STRING, external_id STRING,
-    pr_count INT, total_photo_count INT, suffer_score DOUBLE
-    """
+ACTIVITY = schema(
+    [
+        ("id", LONG),
+        ("athlete", LONG),
+        ("name", STR),
+        ("type", STR),
+        ("start_date_local", STR),
+        ("distance", DBL),
+        ("moving_time", LONG),
+        ("total_elevation_gain", DBL),
+        ("sport_type", STR),
+        ("workout_type", INT),
+        ("timezone", STR),
+        ("utc_offset", DBL),
+        ("achievement_count", INT),
+        ("kudos_count", INT),
+        ("comment_count", INT),
+        ("average_speed", DBL),
+        ("max_speed", DBL),
+        ("average_cadence", DBL),
+        ("average_watts", DBL),
+        ("max_watts", DBL),
+        ("weighted_average_watts", DBL),
+        ("kilojoules", DBL),
+        ("device_watts", BOOL),
+        ("has_heartrate", BOOL),
+        ("average_heartrate", DBL),
+        ("max_heartrate", DBL),
+        ("elev_high", DBL),
+        ("elev_low", DBL),
+        ("upload_id_str", STR),
+        ("external_id", STR),
+        ("pr_count", INT),
+        ("total_photo_count", INT),
+        ("suffer_score", DBL),
+    ]
 )
 
 # The 18 stored lap fields, in their stored order.
-LAP = T.StructType.fromDDL(
-    """
-    id BIGINT, activity BIGINT, athlete BIGINT, lap_index INT, split INT,
-    start_index INT, end_index INT, moving_time BIGINT, start_date_local STRING,
-    distance DOUBLE, average_speed DOUBLE, max_speed DOUBLE, total_elevation_gain DOUBLE,
-    average_cadence DOUBLE, average_watts DOUBLE, average_heartrate DOUBLE,
-    max_heartrate DOUBLE, pace_zone INT
-    """
+LAP = schema(
+    [
+        ("id", LONG),
+        ("activity", LONG),
+        ("athlete", LONG),
+        ("lap_index", INT),
+        ("split", INT),
+        ("start_index", INT),
+        ("end_index", INT),
+        ("moving_time", LONG),
+        ("start_date_local", STR),
+        ("distance", DBL),
+        ("average_speed", DBL),
+        ("max_speed", DBL),
+        ("total_elevation_gain", DBL),
+        ("average_cadence", DBL),
+        ("average_watts", DBL),
+        ("average_heartrate", DBL),
+        ("max_heartrate", DBL),
+        ("pace_zone", INT),
+    ]
 )
 
 # Arrival columns carried from the landed files: they define "first record wins".
-ARRIVAL = T.StructType.fromDDL("fetched_at TIMESTAMP, landed_file STRING, position INT")
+ARRIVAL = schema(
+    [
+        ("fetched_at", TS),
+        ("landed_file", STR),
+        ("position", INT),
+    ]
+)
 ARRIVAL_COLUMNS = [f.name for f in ARRIVAL.fields]
 
 # Columns the activity transform derives, in stored order after the 33 fields.
-DERIVED_ACTIVITY = T.StructType.fromDDL(
-    """
-    week_label STRING, session_label STRING, plan_name STRING, session_type STRING,
-    average_pace DOUBLE, moving_time_minute DOUBLE, moving_time_hour DOUBLE,
-    week_no INT, plan_weeks INT, session_no INT, sessions_per_week INT, plan_id INT,
-    z1 DOUBLE, z1_pct DOUBLE, z2 DOUBLE, z2_pct DOUBLE, z3 DOUBLE, z3_pct DOUBLE,
-    z4 DOUBLE, z4_pct DOUBLE, z5 DOUBLE, z5_pct DOUBLE
-    """
+DERIVED_ACTIVITY = schema(
+    [
+        ("week_label", STR),
+        ("session_label", STR),
+        ("plan_name", STR),
+        ("session_type", STR),
+        ("average_pace", DBL),
+        ("moving_time_minute", DBL),
+        ("moving_time_hour", DBL),
+        ("week_no", INT),
+        ("plan_weeks", INT),
+        ("session_no", INT),
+        ("sessions_per_week", INT),
+        ("plan_id", INT),
+        ("z1", DBL),
+        ("z1_pct", DBL),
+        ("z2", DBL),
+        ("z2_pct", DBL),
+        ("z3", DBL),
+        ("z3_pct", DBL),
+        ("z4", DBL),
+        ("z4_pct", DBL),
+        ("z5", DBL),
+        ("z5_pct", DBL),
+    ]
 )
 
-WEEKLY = T.StructType.fromDDL("cumul_weekly_volume DOUBLE, total_weekly_volume DOUBLE")
+WEEKLY = schema(
+    [
+        ("cumul_weekly_volume", DBL),
+        ("total_weekly_volume", DBL),
+    ]
+)
 
 TRANSFORMED_ACTIVITY = T.StructType(ACTIVITY.fields + DERIVED_ACTIVITY.fields)
 STORED_ACTIVITY = T.StructType(TRANSFORMED_ACTIVITY.fields + WEEKLY.fields)
 
-ZONES = T.StructType.fromDDL("z1 DOUBLE, z2 DOUBLE, z3 DOUBLE, z4 DOUBLE, z5 DOUBLE")
+ZONES = schema(
+    [
+        ("z1", DBL),
+        ("z2", DBL),
+        ("z3", DBL),
+        ("z4", DBL),
+        ("z5", DBL),
+    ]
+)
 STORED_LAP = T.StructType(LAP.fields + ZONES.fields)
 
 

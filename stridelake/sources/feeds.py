@@ -76,8 +76,7 @@ def read_landed_pages(
     """
     record_schema = T.StructType([f for f in record_schema.fields if f.name not in ARRIVAL])
     raw = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("landed_file"),
