@@ -45,6 +45,12 @@ def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], snaps
     return path
 
 
+def is_published(spark: SparkSession, store: str, snapshot_id: str) -> bool:
+    """Whether snapshot ``snapshot_id`` of ``store`` was completely written."""
+    fs, marker = _fs(spark, f"{snapshot_path(store, snapshot_id)}/{MARKER}")
+    return bool(fs.exists(marker))
+
+
 def latest(spark: SparkSession, store: str) -> str | None:
     """Path of the newest published snapshot of ``store``, or None when there is none."""
     fs, root = _fs(spark, f"{store.rstrip('/')}/snapshots")
