@@ -59,11 +59,10 @@ def _assign(points_k: DataFrame, centres: DataFrame) -> DataFrame:
     packed = centres.groupBy(GROUP, "k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("_cs"))
     joined = points_k.join(packed, [GROUP, "k"])
     d = F.transform(F.col("_cs"), lambda c: dist2(F.col("features"), c["centre"]))
-    return joined.select(
-        "id", GROUP, "k", "features", d.alias("_d")
-    ).select(
+    nearest = F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int")
+    return joined.select("id", GROUP, "k", "features", "_cs", d.alias("_d")).select(
         "id", GROUP, "k", "features",
-        (F.array_position(F.col("_d"), F.array_min(F.col("_d"))) - 1).cast("int").alias("cluster"),
+        F.element_at(F.col("_cs"), nearest)["cluster"].cast("int").alias("cluster"),
         F.array_min(F.col("_d")).alias("d2"),
     )
 
@@ -85,7 +84,8 @@ def _reseed(assigned: DataFrame, centres: DataFrame, groups: DataFrame) -> DataF
     far = Window.partitionBy(GROUP, "k").orderBy(F.col("d2").desc(), F.col("id"))
     farthest = assigned.withColumn("_slot", F.row_number().over(far) - 1).where(F.col("_slot") < F.col("k"))
     reseeded = missing.join(farthest.select(GROUP, "k", "_slot", F.col("features").alias("centre")), [GROUP, "k", "_slot"])
-    return centres.unionByName(reseeded.select(GROUP, "k", "cluster", "centre"))
+    merged = centres.unionByName(reseeded.select(GROUP, "k", "cluster", "centre"))
+    return merged.where(F.col("cluster") < F.col("k")).dropDuplicates([GROUP, "k", "cluster"])
 
 
 def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 300, tol: float = 1e-9):
