@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..config import checkpoint_dir
 from ..operators.dedup import first_by_arrival
 from ..operators.weekly import weekly_volume
 from ..sources import snapshots
@@ -68,7 +69,10 @@ def incremental_sync(spark: SparkSession, feeds_root: str, store: str, ledger_pa
     ledger_src = ledger_path or (f"{snap}/ledger" if snap else f"{store.rstrip('/')}/snapshots/_none/ledger")
     ledger = load_ledger(spark, ledger_src)
 
-    fresh = new_activities(read_activity_records(spark, feeds_root), ledger)
+    # The new batch feeds the emptiness check and all three written tables;
+    # a reliable checkpoint computes it once and survives executor loss.
+    checkpoint_dir(spark)
+    fresh = new_activities(read_activity_records(spark, feeds_root), ledger).checkpoint(eager=True)
     if fresh.isEmpty():
         return None
     fresh_laps = laps_of(transform_laps(read_lap_records(spark, feeds_root)), fresh)
