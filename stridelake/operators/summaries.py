@@ -62,6 +62,40 @@ def weekly_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def weekly_summary_with_kpis(selected: DataFrame) -> DataFrame:
+    """``weekly_summary`` rows, each with its athlete's two KPIs, from one pass over ``selected``.
+
+    The selection is grouped once by (athlete, plan_name, week_no), the
+    missing plan included, carrying the partial sums the KPIs need. The KPIs
+    are then finished by a window over athlete on that aggregate, which has
+    at most one row per plan week, so a hot athlete stays small; rows without
+    a plan are dropped only afterwards.
+    """
+    weeks = selected.groupBy("athlete", "plan_name", "week_no").agg(
+        F.min("date").alias("date"),
+        _sum0(F.col("distance_km")).alias("total_weekly_volume"),
+        _sum0(F.col("total_elevation_gain")).alias("total_weekly_elevation"),
+        _sum0(F.col("moving_time"), 0).cast("bigint").alias("total_weekly_time"),
+        F.avg("speed_kmh").alias("average_weekly_speed"),
+        F.count("id").alias("total_weekly_activities"),
+        _sum0(F.col("suffer_score")).alias("intensity"),
+        F.sum("total_weekly_volume").alias("_stored_sum"),
+        F.count("total_weekly_volume").alias("_stored_n"),
+        F.sum("distance_km").alias("_km"),
+    )
+    athlete = Window.partitionBy("athlete")
+    stored_n = F.sum("_stored_n").over(athlete)
+    return (
+        weeks.withColumn(
+            "kpi_weekly_volume",
+            round2(F.when(stored_n > 0, F.sum("_stored_sum").over(athlete) / stored_n)),
+        )
+        .withColumn("kpi_total_distance", round2(F.coalesce(F.sum("_km").over(athlete), F.lit(0.0))))
+        .where(F.col("plan_name").isNotNull())
+        .drop("_stored_sum", "_stored_n", "_km")
+    )
+
+
 def kpi_weekly_volume(selected: DataFrame) -> DataFrame:
     """Mean of the stored weekly total over the selected activities, per athlete (2 decimals)."""
     return selected.groupBy("athlete").agg(round2(F.avg("total_weekly_volume")).alias("kpi_weekly_volume"))

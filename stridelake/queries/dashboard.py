@@ -118,10 +118,7 @@ def dashboard(
     ``date_bounds`` gives the period the selector offers.
     """
     sel = selected_activities(spark, root, plans, lo, hi, with_weekly=True)
-    kpis = summaries.kpi_weekly_volume(sel).join(summaries.kpi_total_distance(sel), "athlete")
-    kpis = kpis.withColumnRenamed("athlete", "_k_athlete")
-    weeks = summaries.weekly_summary(sel)
-    return weeks.join(kpis, F.col("athlete").eqNullSafe(F.col("_k_athlete")), "left").drop("_k_athlete")
+    return summaries.weekly_summary_with_kpis(sel)
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
