@@ -104,6 +104,6 @@ def session_clustering(spark: SparkSession, root: str) -> DataFrame:
     fixes = read_table(spark, root, "activity_fixes")
     activities = acts.load_activities(spark, root, ["athlete", "name", *NUMERIC, "type", "workout_type"])
     repaired = apply_patches(apply_deletions(activities, fixes), fixes)
-    sessions = clustering_set(repaired)
+    sessions = clustering_set(repaired).checkpoint(eager=True)
     points = feature_vectors(sessions).checkpoint(eager=True)
     return compare_labels(points, sessions)

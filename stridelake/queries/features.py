@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_dir
 from ..functions import titles
 from ..operators import activities as acts
 from ..operators import features as feat
@@ -22,7 +23,15 @@ def clustering_set(activities: DataFrame) -> DataFrame:
 
 
 def load_clustering_set(spark: SparkSession, root: str) -> DataFrame:
-    return clustering_set(acts.load_activities(spark, root, ["athlete", "name", *NUMERIC]))
+    """The clustering set of the store, materialised once with a reliable checkpoint.
+
+    Imputation, scaling and TF-IDF each join per-athlete statistics back to
+    this set; without the checkpoint every one of them would re-read and
+    re-deduplicate the activity feed. The set is narrow (id, athlete, ten
+    numerics and a short document), so writing it costs far less than that.
+    """
+    checkpoint_dir(spark)
+    return clustering_set(acts.load_activities(spark, root, ["athlete", "name", *NUMERIC])).checkpoint(eager=True)
 
 
 def feature_vectors(clustering: DataFrame) -> DataFrame:
