@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_dir
 from ..functions.units import round2
 from ..schemas import ARRIVAL_COLUMNS
 from .ordered import ordered_scan
@@ -197,7 +198,16 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str
     skew-safe running count, so no task needs all values of a large group.
     Returns the group columns, ``n`` and one column per entry of ``probs``.
     """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    return quantiles_of_counts(value_counts(df, group, value), group, value, probs)
+
+
+def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Rows per ``(group, value)``: the map-side-combined input of exact quantiles and box stats."""
+    return df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def quantiles_of_counts(counts: DataFrame, group: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """``exact_quantiles`` over a ``value_counts`` table."""
     ranked = ordered_scan(counts, group, [F.col(value).asc()], value="_c", running="_cum", total="_count_total")
     pos = {name: F.lit(p) * (F.col("_count_total") - 1) for name, p in probs.items()}
     aggs = [F.max("_count_total").alias("n")]
@@ -216,8 +226,12 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str
 
 def box_stats(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Box-plot statistics: n, quartiles, whiskers within 1.5 IQR and the outlier count."""
-    quart = exact_quantiles(df, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # The counts table feeds the quantiles (twice, through the ordered scan) and
+    # the whiskers; it has one row per distinct value of a group, far fewer
+    # than the rows, so it is materialised once rather than derived three times.
+    checkpoint_dir(df.sparkSession)
+    counts = value_counts(df, group, value).checkpoint(eager=True)
+    quart = quantiles_of_counts(counts, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = quart.select(
         *[F.col(g).alias(f"_k_{g}") for g in group],
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low_fence"),
