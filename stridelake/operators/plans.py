@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_dir
 from ..functions import calendar, titles
 from .ordered import ordered_scan
 
@@ -65,8 +66,13 @@ def assign_plan_ids_shared(activities: DataFrame, batch: str = "fetched_at") ->
         .groupBy("athlete", "plan_name")
         .agg(F.min(batch).alias("_first_batch"))
     )
-    tagged = _join_on(activities, first_batch, ["athlete", "plan_name"]).withColumn(
-        "_id_batch", F.when(real_name, F.col("_first_batch")).otherwise(F.col(batch))
+    # The tagged rows feed both the ranking of id batches and the final join;
+    # a reliable checkpoint derives them (and the activities under them) once.
+    checkpoint_dir(activities.sparkSession)
+    tagged = (
+        _join_on(activities, first_batch, ["athlete", "plan_name"])
+        .withColumn("_id_batch", F.when(real_name, F.col("_first_batch")).otherwise(F.col(batch)))
+        .checkpoint(eager=True)
     )
     id_batches = ordered_scan(
         tagged.select("athlete", "_id_batch").distinct(), ["athlete"], [F.col("_id_batch").asc_nulls_first()], rank="_batch_rank"
