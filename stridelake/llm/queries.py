@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from stridelake.config import scratch_path
 
+from .benchmark_templates import benchmark_leaks
 from .hash_shards import shard_documents
 from .language_crf import fit_languages, label_languages
+from .line_templates import drop_recurring_lines
+from .near_duplicates import near_duplicate_groups
 from .neighbours import with_next
 from .personal_data import STRICT_KINDS, find_personal_data, span_list
 from .soft_mixture import copies, domain_posteriors, fit_rates
-from .storage import read_documents
+from .storage import materialise, read_documents
 from .token_counts import count_tokens
 from .token_files import read_token_ids, write_token_ids
 from .version_sketch import fingerprint, likeness, part_digests
@@ -96,7 +99,6 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts and checksum of the strict spans, and all spans."""
 
-
     def strict(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["strict"] & (s["kind"] == kind))).cast("long")
 
@@ -124,7 +126,22 @@ def domain_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Each document's domain probabilities, and how often to use it for the wanted mixture."""
     documents = read_documents(spark, root).select("doc_id", "text")
     rows, domains = domain_posteriors(documents, labelled_domains(read_documents(spark, root, "labels")))
-    wanted = {d: w for d, w in MIXTURE.items() if d in domains}
-    mixed = fit_rates(rows, domains, wanted)
+    rows = materialise(rows.drop("text"), "mixture")
+    mixed = fit_rates(rows, domains, {d: w for d, w in MIXTURE.items() if d in domains})
     posteriors = [F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(domains)]
     return mixed.select("doc_id", F.col("tokens").cast("long").alias("tokens"), *posteriors, "rate", copies(F.col("rate"), "doc_id").alias("copies"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicate_groups(read_documents(spark, root))
+
+
+def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that earlier documents have too."""
+    return drop_recurring_lines(read_documents(spark, root).select("doc_id", "text"))
+
+
+def leaked_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold benchmark texts, and which."""
+    return benchmark_leaks(read_documents(spark, root), read_documents(spark, root, "benchmark"))

@@ -10,8 +10,9 @@ totals, which one aggregation over the corpus yields.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ from .storage import materialise
 
 #: Room above the least total that uses every wanted document, as posteriors are never quite 0 or 1.
 HEADROOM = 1.05
+#: Labelled documents to learn from, and hashed words told apart.
+SAMPLE = 20_000
+VOCABULARY = 1 << 16
 
 
 def _traits(text: Column) -> dict[str, Column]:
-    """What tells domains apart by style: length, repetition, marks, lines and word length."""
+    """Style: length, repetition, marks, digits, lines and word length."""
     words = F.split(text, r"\s+")
     n_words, n_chars = F.size(words), F.greatest(F.char_length(text), F.lit(1))
     return {
-        "tokens": n_words.cast("double"),
         "log_words": F.log1p(n_words),
         "distinct": F.size(F.array_distinct(words)) / n_words,
         "marks": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / n_chars,
@@ -37,32 +40,46 @@ def _traits(text: Column) -> dict[str, Column]:
     }
 
 
-def domain_posteriors(documents: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``documents`` without ``text`` but with ``tokens`` and ``posteriors``, and the domains' order.
+def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, list[str]]:
+    """``documents`` with ``tokens`` (words) and ``posteriors``, and the domains' order.
 
-    ``labelled`` holds ``doc_id`` and ``domain``; rows with a null in either
-    are passed over. With fewer than two domains there is nothing to tell apart:
-    every posterior of the only domain is 1, and without labels there are none.
-    A null text counts as empty; an empty text is one empty token.
+    A logistic regression on style and vocabulary learns from about ``sample``
+    rows of ``labelled`` (``doc_id``, ``domain``), the same ones each time; rows
+    with a null in either are passed over. Every document is then judged by its
+    whole text. With fewer than two domains there is nothing to tell apart: each
+    posterior of the only domain is 1, and without labels there are none. A null
+    text counts as empty; an empty text is one empty token. Columns named like
+    the results are replaced.
     """
-    kept = [c for c in documents.columns if c not in ("text", "tokens", "posteriors")]
-    traits = _traits(F.coalesce("text", F.lit("")))
-    rows = materialise(documents.select(*kept, F.struct(*[c.alias(n) for n, c in traits.items()]).alias("_traits")), "mixture-traits")
-    rows = rows.select(*kept, "_traits.*")
-    known = labelled.where(F.col("domain").isNotNull()).select(F.col("doc_id").alias("_labelled"), F.col("domain").alias("_domain"))
-    domains = sorted(r[0] for r in known.select("_domain").distinct().collect())
+    kept = [c for c in documents.columns if c not in ("tokens", "posteriors")]
+    text = F.coalesce("text", F.lit(""))
+    tokens = F.size(F.split(text, r"\s+")).cast("double").alias("tokens")
+    known = labelled.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull())
+    counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    domains = sorted(counts)
     if len(domains) < 2:
-        return rows.select(*kept, "tokens", F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posteriors")), domains
-    inputs = [name for name in traits if name != "tokens"]
-    vectors = VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
-    index = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("_domain")) - 1
-    training = vectors.join(known, F.col("doc_id") == F.col("_labelled")).select("_features", index.cast("double").alias("_label"))
-    scaler = StandardScaler(inputCol="_features", outputCol="_scaled").fit(vectors)
-    model = LogisticRegression(
-        featuresCol="_scaled", labelCol="_label", probabilityCol="_p", family="multinomial", regParam=1e-4, standardization=False
-    ).fit(scaler.transform(training))
-    posteriors = model.transform(scaler.transform(vectors))
-    return posteriors.select(*kept, "tokens", vector_to_array("_p").alias("posteriors")), domains
+        return documents.select(*kept, tokens, F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posteriors")), domains
+    share = min(1.0, sample / sum(counts.values()))
+    index = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")) - 1
+    # The sample's bound makes it safe to broadcast, so no text is shuffled.
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * sample)
+    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_labelled"), index.cast("double").alias("_label")))
+    traits = _traits(text)
+    words = F.split(F.lower(text), r"[^\p{L}]+")
+    rows = documents.select(*kept, tokens, *[c.alias(f"_{n}") for n, c in traits.items()], words.alias("_words"))
+    learner = Pipeline(stages=[
+        VectorAssembler(inputCols=[f"_{n}" for n in traits], outputCol="_style"),
+        StandardScaler(inputCol="_style", outputCol="_scaled"),
+        HashingTF(inputCol="_words", outputCol="_vocabulary", numFeatures=VOCABULARY, binary=True),
+        VectorAssembler(inputCols=["_scaled", "_vocabulary"], outputCol="_features"),
+        LogisticRegression(
+            featuresCol="_features", labelCol="_label", probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_best",
+            family="multinomial", regParam=1e-3, standardization=False, maxIter=50,
+        ),
+    ])
+    training = materialise(rows.join(chosen, F.col("doc_id") == F.col("_labelled")).drop(*documents.columns), "mixture-sample")
+    judged = learner.fit(training).transform(rows)
+    return judged.select(*kept, "tokens", vector_to_array("_p").alias("posteriors")), domains
 
 
 def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3) -> DataFrame:
@@ -72,6 +89,7 @@ def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], to
     The total is the least one that uses every wanted document, so wanted
     domains are repeated where they fall short, and only unwanted ones shrink.
     Steps end when no total moves by more than ``tolerance`` of all tokens.
+    ``rows`` is read once for each step, so it should be a stored table.
     """
     unknown = set(weights) - set(domains)
     if unknown:

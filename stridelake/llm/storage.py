@@ -7,6 +7,7 @@ a lost executor costs a re-run of its tasks and never a finished table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.config import scratch_path
 
@@ -22,3 +23,8 @@ def materialise(frame: DataFrame, name: str) -> DataFrame:
 def read_documents(spark, root: str, name: str = "documents") -> DataFrame:
     """Table ``name`` of the corpus folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def sendable(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame``, a stored table, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
