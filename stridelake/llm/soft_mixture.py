@@ -47,7 +47,8 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = S
     rows of ``labelled`` (``doc_id``, ``domain``), the same ones each time; rows
     with a null in either are passed over. Every document is then judged by its
     whole text. With fewer than two domains there is nothing to tell apart: each
-    posterior of the only domain is 1, and without labels there are none. A null
+    posterior of the only domain is 1, and without labels there are none. If no
+    labelled document is at hand, all posteriors are the labels' shares. A null
     text counts as empty; an empty text is one empty token. Columns named like
     the results are replaced.
     """
@@ -78,6 +79,9 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = S
         ),
     ])
     training = materialise(rows.join(chosen, F.col("doc_id") == F.col("_labelled")).drop(*documents.columns), "mixture-sample")
+    if training.isEmpty():
+        shares = [counts[d] / sum(counts.values()) for d in domains]
+        return documents.select(*kept, tokens, F.array(*[F.lit(x) for x in shares]).alias("posteriors")), domains
     judged = learner.fit(training).transform(rows)
     return judged.select(*kept, "tokens", vector_to_array("_p").alias("posteriors")), domains
 
