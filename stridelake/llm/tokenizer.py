@@ -24,8 +24,8 @@ from pyspark.sql import SparkSession
 
 #: Characters encoded in one library call; bounds the encodings held at once.
 CALL_CHARS = 200_000
-#: Words remembered by a worker, about 100 MB; the memory starts anew when full.
-MEMORY_WORDS = 500_000
+#: Words remembered by a worker, about 250 MB; the memory starts anew when full.
+MEMORY_WORDS = 1_200_000
 
 #: A word of Latin letters, with the white space before it and a mark after it.
 PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -97,7 +97,9 @@ class _Words:
         #: Other rules keep letters alone, in lower case.
         self.letters_only = [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"] and before.get("behavior") is None and "Removed" in json.dumps(before)
         self.special = [x["content"] for x in rules["added_tokens"]]
+        #: Ids of words as they stand in texts, and of their letters and marks.
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
         # Byte-level vocabularies spell each byte as a printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.spelling = dict(zip([b for b in range(256) if b not in plain], range(256, 512), strict=False))
@@ -111,6 +113,7 @@ class _Words:
         heads = self._library_ids([words[0] for words in cut])
         if len(self.words) > MEMORY_WORDS:
             self.words.clear()
+            self.parts = {"": b""}
         self._learn(set().union(*(words[1:] for words in cut)) - self.words.keys())
         known = self.words.__getitem__
         return [np.frombuffer(head + b"".join(map(known, words[1:])), np.uint32) for head, words in zip(heads, cut, strict=True)]
@@ -120,18 +123,22 @@ class _Words:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words that follow a space, or begin with their line break."""
-        other = []
+        other, parts = [], self.parts
         for word in words:
             spaced = word if word[:1] == "\n" else f" {word}"
-            if parts := PLAIN.fullmatch(spaced):
-                self.words[word] = b"".join(self._merged(part) for part in parts.groups() if part)
+            if found := PLAIN.fullmatch(spaced):
+                start, letters, mark = found.groups()
+                if self.letters_only:
+                    start, letters = "", letters.lstrip().lower()
+                for part in (start, letters, mark):
+                    if part not in parts:
+                        parts[part] = self._merged(part)
+                self.words[word] = parts[start] + parts[letters] + parts[mark]
             else:
                 other.append((word, spaced))
         self.words.update(zip([w for w, _ in other], self._library_ids([s for _, s in other]), strict=True))
 
     def _merged(self, part: str) -> bytes:
         """The ids of a run of letters, a mark or a line break: what the rules hand to the merges as one."""
-        if self.letters_only:
-            part = part.strip().lower()
         spelt = part.encode().decode("latin-1").translate(self.spelling)
         return array("I", [token.id for token in self.library.model.tokenize(spelt)]).tobytes()
