@@ -1,8 +1,7 @@
 """Lines that recur across documents but for their variable fields.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
-number of words, then by their leading words, with numbers and codes as
-wildcards. At a leaf, a template keeps all other words, or all but those of one
+number of words, then by their leading words, with numbers as wildcards. At a leaf, a template keeps all other words, or all but those of one
 section of the line, where a field of several words may vary. A template found
 in several documents is boilerplate: the first document keeps its line, and the
 line goes from all others.
@@ -23,25 +22,24 @@ MIN_WORDS = 4
 SECTIONS = 3
 MIN_SECTIONED = 9
 
-#: Words with a digit, or long codes, stand for anything.
-FIELD = r"\S*[0-9]\S*"
+#: Numbers, also within words, stand for anything.
+FIELD = "[0-9]+"
 
 
-def _templates(line: Column) -> Column:
-    """Hashes of the templates that a line fits."""
-    words = F.split(F.trim(line), r"\s+")
-    n = F.size(words)
-    leaf = F.xxhash64(n, F.slice(words, 1, LEADING))
-    exact = F.xxhash64(leaf, words)
+def _templates(lines: DataFrame) -> DataFrame:
+    """A row with ``template``, a hash, for every template that a line of ``words`` fits."""
+    n = F.size("words")
+    parsed = lines.where(n >= MIN_WORDS).withColumn("leaf", F.xxhash64(n, F.slice("words", 1, LEADING)))
 
     def without(section: int) -> Column:
         """The words after the leading ones, less a section."""
         rest = n - LEADING
         start, end = F.floor(rest * section / SECTIONS).cast("int"), F.floor(rest * (section + 1) / SECTIONS).cast("int")
-        return F.xxhash64(leaf, F.lit(section), F.slice(words, LEADING + 1, start), F.slice(words, LEADING + 1 + end, rest - end))
+        return F.xxhash64("leaf", F.lit(section), F.slice("words", LEADING + 1, start), F.slice("words", LEADING + 1 + end, rest - end))
 
-    sectioned = F.array(exact, *[without(k) for k in range(SECTIONS)])
-    return F.when(n >= MIN_SECTIONED, sectioned).when(n >= MIN_WORDS, F.array(exact))
+    exact = F.array(F.xxhash64("leaf", "words"))
+    sectioned = F.when(n >= MIN_SECTIONED, F.array(*[without(k) for k in range(SECTIONS)])).otherwise(F.array().cast("array<long>"))
+    return parsed.select("doc_id", "line", F.explode(F.concat(exact, sectioned)).alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -56,9 +54,8 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """
     kept = [c for c in documents.columns if c not in ("text", "n_recurring", "n_dropped")]
     fields = F.regexp_replace("text", FIELD, "*")
-    lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(fields, "\n")).alias("line", "words"))
-    lines = lines.select("doc_id", "line", F.explode(_templates(F.col("words"))).alias("template"))
-    lines = materialise(lines, "line-templates")
+    lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(fields, "\n")).alias("line", "text"))
+    lines = materialise(_templates(lines.select("doc_id", "line", F.split(F.trim("text"), r"\s+").alias("words"))), "line-templates")
     recurring = materialise(
         lines.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last").select("template", "keeper"),
         "recurring-templates",
