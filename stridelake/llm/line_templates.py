@@ -1,10 +1,11 @@
 """Lines that recur across documents but for their variable fields.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
-number of words, then by their leading words, with numbers as wildcards. At a leaf, a template keeps all other words, or all but those of one
-section of the line, where a field of several words may vary. A template found
-in several documents is boilerplate: the first document keeps its line, and the
-line goes from all others.
+number of words, then by their leading words, with numbers as wildcards. At a
+leaf, a template keeps all other words, or all but those of one section of the
+line, where a field of several words may vary. A template found in several
+documents is boilerplate: the first document keeps its line, and the line goes
+from all others.
 """
 
 from __future__ import annotations
