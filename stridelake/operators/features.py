@@ -49,6 +49,10 @@ def numeric_inputs(activities: DataFrame) -> DataFrame:
     return activities.withColumns(cols)
 
 
+#: Relative size of the error that averaging equal numbers can leave.
+ROUNDING = 1e-12
+
+
 def impute_mean(df: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Replace nulls by the athlete's mean of the feature; a feature null for all its rows becomes 0.0."""
     means = df.groupBy("athlete").agg(*[F.avg(c).alias(f"_mean_{c}") for c in features])
@@ -58,13 +62,16 @@ def impute_mean(df: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFr
 
 
 def standardize(df: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Z-scores per athlete with the population deviation; a constant feature becomes 0.0."""
+    """Z-scores per athlete with the population deviation; a constant feature becomes 0.0.
+
+    A deviation within the rounding error of the mean counts as none.
+    """
     stats = df.groupBy("athlete").agg(
         *[F.avg(c).alias(f"_mu_{c}") for c in features], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in features]
     )
     joined = _by_athlete(df, stats)
     scaled = {
-        c: F.when(F.col(f"_sd_{c}") != 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}")).otherwise(F.lit(0.0))
+        c: F.when(F.col(f"_sd_{c}") > ROUNDING * F.abs(f"_mu_{c}"), (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}")).otherwise(F.lit(0.0))
         for c in features
     }
     return joined.withColumns(scaled).drop(*[f"_mu_{c}" for c in features], *[f"_sd_{c}" for c in features])

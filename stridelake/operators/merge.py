@@ -25,7 +25,7 @@ def new_activity_ids(activity_records: DataFrame, ledger: DataFrame) -> DataFram
 
 def laps_of(laps: DataFrame, activity_ids: DataFrame) -> DataFrame:
     """Laps whose activity is one of ``activity_ids``."""
-    return laps.join(activity_ids.select(F.col("id").alias("activity")), "activity", "left_semi")
+    return laps.join(activity_ids.select(F.col("id").alias("activity")), "activity", "left_semi").select(*laps.columns)
 
 
 def insert_only_merge(stored: DataFrame, batch_records: DataFrame) -> DataFrame:

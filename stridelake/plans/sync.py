@@ -88,12 +88,18 @@ def incremental_sync(spark: SparkSession, feeds_root: str, store: str, ledger_pa
 
 
 def backfill(spark: SparkSession, feeds_root: str, store: str) -> str:
-    """Recompute all stored activities and laps from the raw feeds and publish them as a new snapshot."""
+    """Recompute all stored activities and laps from the raw feeds and publish them as a new snapshot.
+
+    The ledger keeps every id it had, also of activities no longer listed.
+    """
+    snap = snapshots.latest(spark, store)
     activities = first_by_arrival(read_activity_records(spark, feeds_root))
     laps = transform_laps(read_lap_records(spark, feeds_root))
     transformed = transform_activities(activities, laps, keep_arrival=True)
     stored = with_weekly_volume(transformed).select(*STORED_COLUMNS, *schemas.ARRIVAL_COLUMNS)
     ledger = activities.select("id")
+    if snap:
+        ledger = load_ledger(spark, f"{snap}/ledger").unionByName(ledger).distinct()
     return snapshots.publish(spark, store, {"activities": stored, "laps": laps, "ledger": ledger})
 
 

@@ -42,7 +42,7 @@ def device_export(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "device-export")
     candidates = sport_period_filter(spark, root)
     device.export_new(candidates, exported_ids(read_table(spark, root, "device_splits")), out)
-    return spark.read.parquet(out).select("activityId", "file_name", F.col("day").cast("date").alias("day"))
+    return device.read_exports(spark, out).select("activityId", "file_name", F.col("day").cast("date").alias("day"))
 
 
 DEVICE_EXPORT_SQL = """

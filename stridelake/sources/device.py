@@ -19,16 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from .ledger import read_or_empty
 
 SPLIT_COLUMNS = schemas.DEVICE_SPLIT_COLUMNS
-# Widest header a split file may have; lines are parsed into this many fields.
-MAX_FIELDS = 32
-_RAW = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
-
-
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _RAW.simpleString(), {"quote": '"', "escape": '"'})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+#: Rows that :func:`export_new` writes.
+EXPORTS = T.StructType(
+    [
+        T.StructField("activityId", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("ownerId", T.LongType()),
+        T.StructField("startTimeLocal", T.StringType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
+
+def _fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line."""
+    raw = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(line, raw, {"quote": '"', "escape": '"'})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def read_device_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +51,17 @@ def read_device_exports(spark: SparkSession, folder: str) -> DataFrame:
     lines = files.select(
         "file_name", F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n")).alias("line_no", "line")
     )
-    headers = lines.where(F.col("line_no") == 0).select(F.col("file_name").alias("_hf"), _fields(F.col("line")).alias("_header"))
+    first = lines.where(F.col("line_no") == 0)
+    # No header has more fields than the widest one has commas, and one.
+    width = first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    headers = first.select(F.col("file_name").alias("_hf"), _fields(F.col("line"), width).alias("_header"))
     data = lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
     rows = data.join(headers, F.col("file_name") == F.col("_hf")).select(
         "file_name",
         (F.col("line_no") - 1).cast("int").alias("row_no"),
         F.map_from_arrays(
             F.filter(F.col("_header"), lambda h: h.isNotNull()),
-            F.slice(_fields(F.col("line")), 1, F.size(F.filter(F.col("_header"), lambda h: h.isNotNull()))),
+            F.slice(_fields(F.col("line"), width), 1, F.size(F.filter(F.col("_header"), lambda h: h.isNotNull()))),
         ).alias("_by_name"),
     )
     typed = [F.try_element_at(F.col("_by_name"), F.lit(f.name)).try_cast(f.dataType).alias(f.name) for f in SPLIT_COLUMNS.fields]
@@ -103,12 +117,21 @@ def export_file_name(activity_id: Column, start_local: Column) -> Column:
     return F.concat(activity_id.cast("string"), F.lit("_"), stamp, F.lit(".csv"))
 
 
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The export rows at ``path``; none if nothing was exported there yet."""
+    return read_or_empty(spark, path, EXPORTS)
+
+
 def export_new(candidates: DataFrame, exported_ids: DataFrame, out_path: str) -> DataFrame:
     """Write one export row per candidate not exported yet, partitioned by day; existing exports stay untouched.
 
+    Sessions count as exported if ``exported_ids`` has them or ``out_path`` already holds them.
+
     Returns what was appended: ``(activityId, file_name, day)``.
     """
-    fresh = candidates.join(exported_ids.select(F.col("activity_id").alias("activityId")), "activityId", "left_anti")
+    present = read_exports(candidates.sparkSession, out_path).select("activityId")
+    known = exported_ids.select(F.col("activity_id").alias("activityId")).unionByName(present)
+    fresh = candidates.join(known, "activityId", "left_anti")
     out = fresh.select(
         "activityId",
         export_file_name(F.col("activityId"), F.col("startTimeLocal")).alias("file_name"),

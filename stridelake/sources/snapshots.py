@@ -13,6 +13,7 @@ works the same as a local one. One writer per store is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,22 @@ def new_snapshot_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def stream_name(checkpoint: str) -> str:
+    """A short name for the stream that resumes from ``checkpoint``."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 def snapshot_path(store: str, snapshot_id: str) -> str:
     return f"{store.rstrip('/')}/snapshots/{snapshot_id}"
 
 
-def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], snapshot_id: str | None = None) -> str:
-    """Write ``tables`` as one new snapshot of ``store`` and mark it published; return its path."""
-    path = snapshot_path(store, snapshot_id or new_snapshot_id())
+def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], tag: str | None = None) -> str:
+    """Write ``tables`` as one new snapshot of ``store`` and mark it published; return its path.
+
+    Every attempt has a folder of its own, so what a crashed one left behind
+    never stands in the way. ``tag`` names the work done, for :func:`is_published`.
+    """
+    path = snapshot_path(store, new_snapshot_id() + (f"-{tag}" if tag else ""))
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
     fs, marker = _fs(spark, f"{path}/{MARKER}")
@@ -45,24 +55,27 @@ def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], snaps
     return path
 
 
-def is_published(spark: SparkSession, store: str, snapshot_id: str) -> bool:
-    """Whether snapshot ``snapshot_id`` of ``store`` was completely written."""
-    fs, marker = _fs(spark, f"{snapshot_path(store, snapshot_id)}/{MARKER}")
-    return bool(fs.exists(marker))
+def is_published(spark: SparkSession, store: str, tag: str) -> bool:
+    """Whether a snapshot of ``store`` tagged ``tag`` was completely written."""
+    return any(name.endswith(f"-{tag}") for name in _published(spark, store))
 
 
 def latest(spark: SparkSession, store: str) -> str | None:
     """Path of the newest published snapshot of ``store``, or None when there is none."""
+    published = _published(spark, store)
+    return snapshot_path(store, max(published)) if published else None
+
+
+def _published(spark: SparkSession, store: str) -> list[str]:
+    """Names of the completely written snapshots; they sort by time."""
     fs, root = _fs(spark, f"{store.rstrip('/')}/snapshots")
     if not fs.exists(root):
-        return None
+        return []
     published = []
     for status in fs.listStatus(root):
         if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
             published.append(status.getPath().getName())
-    if not published:
-        return None
-    return snapshot_path(store, max(published))
+    return published
 
 
 def table_path(spark: SparkSession, store: str, name: str) -> str:

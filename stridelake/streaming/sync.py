@@ -46,9 +46,12 @@ def _arrival_key(prefix: str = ""):
     return F.struct(*[F.col(f"{prefix}{c}") for c in ARRIVAL])
 
 
-def merge_batch(spark: SparkSession, store: str, acts_raw: DataFrame, laps_raw: DataFrame, initial_ledger: str, epoch: int) -> str | None:
-    """Merge one micro-batch of landed activity and lap rows into ``store`` and publish a snapshot."""
-    snap_id = f"batch-{epoch:012d}"
+def merge_batch(spark: SparkSession, store: str, acts_raw: DataFrame, laps_raw: DataFrame, initial_ledger: str, epoch: int, stream: str = "stream") -> str | None:
+    """Merge one micro-batch of landed activity and lap rows into ``store`` and publish a snapshot.
+
+    ``stream`` tells this stream's batch numbers from those of other streams into the store.
+    """
+    snap_id = f"batch-{stream}-{epoch:012d}"
     if snapshots.is_published(spark, store, snap_id):
         return None
     stored, stored_laps, snap = stored_tables(spark, store)
@@ -131,11 +134,12 @@ def run_streaming_sync(
     Each source is a landing folder and an optional file-name glob.
     """
     stream = feed_stream(spark, activity_source, lap_source, max_files)
+    name = snapshots.stream_name(checkpoint)
 
     def each(batch: DataFrame, epoch: int) -> None:
         merge_batch(
             spark, store, _source_rows(batch, "activity", schemas.ACTIVITY_FEED), _source_rows(batch, "lap", schemas.LAP_FEED),
-            initial_ledger, epoch,
+            initial_ledger, epoch, name,
         )
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

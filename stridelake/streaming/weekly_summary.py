@@ -79,9 +79,9 @@ def summary_rows(activities: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, store: str, feed_rows: DataFrame, epoch: int) -> str | None:
+def merge_batch(spark: SparkSession, store: str, feed_rows: DataFrame, epoch: int, stream: str = "stream") -> str | None:
     """Fold one micro-batch of landed activity rows into the state and the summary; publish them."""
-    snap_id = f"batch-{epoch:012d}"
+    snap_id = f"batch-{stream}-{epoch:012d}"
     if snapshots.is_published(spark, store, snap_id):
         return None
     snap = snapshots.latest(spark, store)
@@ -120,7 +120,7 @@ def run_streaming_weekly_summary(
 
     stream = file_stream(spark, activity_source[0], schemas.ACTIVITY_FEED, activity_source[1], max_files)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, epoch: merge_batch(spark, store, batch, epoch))
+        stream.writeStream.foreachBatch(lambda batch, epoch: merge_batch(spark, store, batch, epoch, snapshots.stream_name(checkpoint)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
