@@ -9,14 +9,12 @@ So text that switches language gets each part's own label.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import LETTERS, Words
+from .words import LETTERS, Words, text_groups
 
 #: Labelled texts for training, in all; each gives one run of words.
 SAMPLE_TEXTS = 8_000
@@ -24,8 +22,6 @@ SPAN_WORDS = 24
 CHAIN_WORDS = 48
 STEPS = 60
 FEATURE_BITS = 18
-#: Bytes of text labelled at once within a task.
-TOGETHER_BYTES = 4_000_000
 
 UNDETERMINED = "und"
 
@@ -172,7 +168,7 @@ def label_languages(documents: DataFrame, model: Model) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def label(texts: pa.Array) -> pa.Array:
         found: list[tuple[str, float]] = []
-        for group in _groups(texts):
+        for group in text_groups(texts):
             found += shared.value.label(group)
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
@@ -184,15 +180,3 @@ def label_languages(documents: DataFrame, model: Model) -> DataFrame:
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     labelled = documents.select(*kept, label(lettered).alias("_label"))
     return labelled.select(*kept, "_label.lang_pred", "_label.score")
-
-
-def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py())
-        size += len(group[-1] or "")
-        if size >= TOGETHER_BYTES:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group

@@ -10,34 +10,124 @@ totals, which one aggregation over the corpus yields.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from .storage import materialise
+from .words import LETTERS, Words, text_groups
 
 #: Room above the least total that uses every wanted document, as posteriors are never quite 0 or 1.
 HEADROOM = 1.05
-#: Labelled documents to learn from, and hashed words told apart.
+#: Labelled documents to learn from, and the distinct words that each of them sends to the driver.
 SAMPLE = 20_000
-VOCABULARY = 1 << 16
+SAMPLE_WORDS = 1_000
+VOCABULARY_BITS = 16
+STEPS = 50
+#: Earlier steps that shape the next one.
+MEMORY = 10
+#: Pull of all weights towards 0, which keeps posteriors of unseen texts moderate.
+DECAY = 1e-3
+
+DIGITS = b"0123456789"
+MARKS = b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~"
+
+TRAITS = StructType().add("style", ArrayType(DoubleType())).add("words", ArrayType(IntegerType()))
 
 
-def _traits(text: Column) -> dict[str, Column]:
-    """Style: length, repetition, marks, digits, lines and word length."""
-    words = F.split(text, r"\s+")
-    n_words, n_chars = F.size(words), F.greatest(F.char_length(text), F.lit(1))
-    return {
-        "log_words": F.log1p(n_words),
-        "distinct": F.size(F.array_distinct(words)) / n_words,
-        "marks": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / n_chars,
-        "digits": F.regexp_count(text, F.lit(r"[0-9]")) / n_chars,
-        "lines": F.size(F.split(text, "\n")) / n_words,
-        "word_length": n_chars / n_words,
-    }
+def _traits(texts: list[str | None]) -> tuple[list[int], np.ndarray, list[np.ndarray]]:
+    """Tokens, style and distinct hashed words of each text.
+
+    Style is length, repetition, marks, digits, lines and word length.
+    """
+    words = Words(texts, LETTERS)
+    hashed = (words.hashes() >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int32)
+    vocabularies = [np.unique(hashed[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+    tokens = [max(1, len((text or "").split())) for text in texts]
+    style = np.empty((len(texts), 6))
+    for row, (text, n, known) in enumerate(zip(texts, tokens, vocabularies, strict=True)):
+        raw = (text or "").encode()
+        size = max(1, len(raw))
+        marks, digits = (len(raw) - len(raw.translate(None, kind)) for kind in (MARKS, DIGITS))
+        style[row] = np.log1p(n), len(known) / n, marks / size, digits / size, (raw.count(b"\n") + 1) / n, np.log(size / n)
+    return tokens, style, vocabularies
+
+
+@F.arrow_udf(TRAITS)
+def _sampled_traits(texts: pa.Array) -> pa.Array:
+    """Traits for training; of many words, evenly spaced ones stand for all."""
+    rows = []
+    for group in text_groups(texts):
+        for _, style, words in zip(*_traits(group), strict=True):
+            rows.append({"style": style, "words": words[:: -(-len(words) // SAMPLE_WORDS) or 1]})
+    fields = [("style", pa.list_(pa.float64())), ("words", pa.list_(pa.int32()))]
+    return pa.array(rows, pa.struct(fields))
+
+
+def descend(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray) -> np.ndarray:
+    """Near the minimum of a convex ``loss`` (value and slope), by limited-memory BFGS steps."""
+    value, slope = loss(x)
+    curve: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(STEPS):
+        way, taken = slope.copy(), []
+        for s, y in reversed(curve):
+            taken.append(s @ way / (s @ y))
+            way -= taken[-1] * y
+        way *= curve[-1][0] @ curve[-1][1] / (curve[-1][1] @ curve[-1][1]) if curve else 1 / max(1.0, np.linalg.norm(way))
+        for (s, y), share in zip(curve, reversed(taken), strict=True):
+            way += s * (share - y @ way / (s @ y))
+        size = 1.0
+        while (found := loss(x - size * way))[0] > value - 1e-4 * size * (way @ slope):
+            size /= 2
+            if size < 1e-6:
+                return x
+        if size * (way @ (slope - found[1])) > 0:
+            curve = [*curve, (-size * way, found[1] - slope)][-MEMORY:]
+        x, (value, slope) = x - size * way, found
+    return x
+
+
+class Classifier:
+    """Multinomial logistic regression on a text's style and its distinct words."""
+
+    def __init__(self, style: np.ndarray, words: list[np.ndarray], labels: np.ndarray, domains: int):
+        self.centre, self.spread = style.mean(axis=0), style.std(axis=0) + 1e-9
+        self.vocabulary = np.zeros((1 << VOCABULARY_BITS, domains), np.float32)
+        self.style = np.zeros((style.shape[1] + 1, domains))
+        inputs, right = self._scaled(style), np.eye(domains)[labels]
+        ids, lengths = np.concatenate([*words, np.zeros(0, np.int32)]), np.array([len(w) for w in words])
+        owner = np.repeat(np.arange(len(words)), lengths)
+        cut = self.vocabulary.size
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            self.vocabulary, self.style = weights[:cut].reshape(-1, domains), weights[cut:].reshape(-1, domains)
+            likely = self._posteriors(inputs, ids, lengths)
+            gap = (likely - right) / len(words)
+            slopes = [np.bincount(ids, gap[owner, k], len(self.vocabulary)) for k in range(domains)]
+            slope = np.concatenate([np.stack(slopes, axis=1).ravel(), (inputs.T @ gap).ravel()]) + DECAY * weights
+            return DECAY / 2 * (weights @ weights) - np.log(np.maximum((likely * right).sum(axis=1), 1e-300)).mean(), slope
+
+        loss(descend(loss, np.zeros(cut + self.style.size)))
+
+    def _scaled(self, style: np.ndarray) -> np.ndarray:
+        """Style in units of its spread, within reason, and a constant."""
+        return np.column_stack([np.clip((style - self.centre) / self.spread, -5, 5), np.ones(len(style))])
+
+    def _posteriors(self, inputs: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        scores = inputs @ self.style
+        some = lengths > 0
+        if some.any():
+            first = (np.cumsum(lengths) - lengths)[some]
+            scores[some] += np.add.reduceat(self.vocabulary[ids], first, axis=0)
+        likely = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return likely / likely.sum(axis=1, keepdims=True)
+
+    def judge(self, style: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+        """Probability of each domain for each text."""
+        return self._posteriors(self._scaled(style), np.concatenate(words), np.array([len(w) for w in words]))
 
 
 def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, list[str]]:
@@ -48,42 +138,40 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = S
     with a null in either are passed over. Every document is then judged by its
     whole text. With fewer than two domains there is nothing to tell apart: each
     posterior of the only domain is 1, and without labels there are none. If no
-    labelled document is at hand, all posteriors are the labels' shares. A null
-    text counts as empty; an empty text is one empty token. Columns named like
-    the results are replaced.
+    labelled document is at hand, all posteriors are the labels' shares. A text
+    that is null or has no words counts as one token. Columns named like the
+    results are replaced.
     """
     kept = [c for c in documents.columns if c not in ("tokens", "posteriors")]
-    text = F.coalesce("text", F.lit(""))
-    tokens = F.size(F.split(text, r"\s+")).cast("double").alias("tokens")
     known = labelled.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull())
     counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     domains = sorted(counts)
-    if len(domains) < 2:
-        return documents.select(*kept, tokens, F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posteriors")), domains
-    share = min(1.0, sample / sum(counts.values()))
-    index = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")) - 1
-    # The sample's bound makes it safe to broadcast, so no text is shuffled.
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * sample)
-    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_labelled"), index.cast("double").alias("_label")))
-    traits = _traits(text)
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    rows = documents.select(*kept, tokens, *[c.alias(f"_{n}") for n, c in traits.items()], words.alias("_words"))
-    learner = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"_{n}" for n in traits], outputCol="_style"),
-        StandardScaler(inputCol="_style", outputCol="_scaled"),
-        HashingTF(inputCol="_words", outputCol="_vocabulary", numFeatures=VOCABULARY, binary=True),
-        VectorAssembler(inputCols=["_scaled", "_vocabulary"], outputCol="_features"),
-        LogisticRegression(
-            featuresCol="_features", labelCol="_label", probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_best",
-            family="multinomial", regParam=1e-3, standardization=False, maxIter=50,
-        ),
-    ])
-    training = materialise(rows.join(chosen, F.col("doc_id") == F.col("_labelled")).drop(*documents.columns), "mixture-sample")
-    if training.isEmpty():
-        shares = [counts[d] / sum(counts.values()) for d in domains]
-        return documents.select(*kept, tokens, F.array(*[F.lit(x) for x in shares]).alias("posteriors")), domains
-    judged = learner.fit(training).transform(rows)
-    return judged.select(*kept, "tokens", vector_to_array("_p").alias("posteriors")), domains
+    total = sum(counts.values())
+    fixed = [counts[d] / total for d in domains]
+    model = None
+    if len(domains) > 1:
+        # The sample's bound makes it safe to broadcast, so no text is shuffled.
+        chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, sample / total) * 1_000_000).limit(2 * sample)
+        chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_labelled"), "domain"))
+        texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_labelled"))
+        training = texts.select("doc_id", "domain", _sampled_traits("text").alias("t")).select("doc_id", "domain", "t.style", "t.words").toArrow()
+        if training.num_rows:
+            training = training.sort_by([("doc_id", "ascending"), ("domain", "ascending")])
+            style = np.array(training["style"].to_pylist())
+            words = [np.asarray(row.values) for row in training["words"]]
+            model = Classifier(style, words, np.array([domains.index(d) for d in training["domain"].to_pylist()]), len(domains))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("tokens double, posteriors array<double>")
+    def judge(texts: pa.Array) -> pa.Array:
+        tokens, posteriors = [], []
+        for group in text_groups(texts):
+            n, style, words = _traits(group)
+            tokens += n
+            posteriors += shared.value.judge(style, words).tolist() if shared.value else [fixed] * len(group)
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.float64()), pa.array(posteriors, pa.list_(pa.float64()))], ["tokens", "posteriors"])
+
+    return documents.select(*kept, judge("text").alias("_judged")).select(*kept, "_judged.*"), domains
 
 
 def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 #: Separators count as 0; upper-case ASCII letters become lower case.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -15,6 +18,9 @@ SPACED[[9, 10, 11, 12, 13, 32]] = 0
 #: Words as runs of ASCII letters and of bytes of other characters.
 LETTERS = np.where((np.arange(256) >= 128) | np.isin(_LOWER, np.arange(97, 123)), _LOWER, 0).astype(np.uint8)
 
+#: Characters of text turned into words at once within a task.
+TOGETHER_CHARS = 4_000_000
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,3 +59,16 @@ class Words:
         powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
         codes = _CODES[self.data[self.data != 0]]
         return mixed(np.add.reduceat(codes * powers[place], firsts))
+
+
+def text_groups(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in turn, in groups that bound the memory of their words."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        size += len(group[-1] or "")
+        if size >= TOGETHER_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
