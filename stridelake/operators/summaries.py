@@ -69,8 +69,8 @@ def weekly_summary_with_kpis(selected: DataFrame) -> DataFrame:
     The selection is grouped once by (athlete, plan_name, week_no), the
     missing plan included, carrying the partial sums the KPIs need. The KPIs
     are then finished by a window over athlete on that aggregate, which has
-    at most one row per plan week, so a hot athlete stays small; rows without
-    a plan are dropped only afterwards.
+    at most one row per plan week, so a hot athlete stays small. Weeks without
+    a plan have rows of their own if the selection holds them.
     """
     weeks = selected.groupBy("athlete", "plan_name", "week_no").agg(
         F.min("date").alias("date"),
@@ -92,7 +92,6 @@ def weekly_summary_with_kpis(selected: DataFrame) -> DataFrame:
             round2(F.when(stored_n > 0, F.sum("_stored_sum").over(athlete) / stored_n)),
         )
         .withColumn("kpi_total_distance", round2(F.coalesce(F.sum("_km").over(athlete), F.lit(0.0))))
-        .where(F.col("plan_name").isNotNull())
         .drop("_stored_sum", "_stored_n", "_km")
     )
 

@@ -130,7 +130,6 @@ DASHBOARD_SUMMARY_SQL = KPI_SQL + f"""
 SELECT s.athlete, s.plan_view AS plan_name, s.week_no, {SUMMARY_COLUMNS_SQL.replace('start_day', 's.start_day')},
   any_value(k.kpi_weekly_volume) AS kpi_weekly_volume, any_value(k.kpi_total_distance) AS kpi_total_distance
 FROM selected s LEFT JOIN kpis k ON s.athlete IS NOT DISTINCT FROM k.athlete
-WHERE s.plan_view IS NOT NULL
 GROUP BY s.athlete, s.plan_view, s.week_no"""
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stridelake.queries import dashboard, derived, device, features, jobs, records, weekly
+from stridelake.queries import dashboard, derived, device, features, jobs, progress, records, weekly
 
 from .oracle import assert_same_rows, data_dir
 
@@ -55,6 +55,10 @@ CASES = [
     (dashboard.speed_series, dashboard.SPEED_SERIES_SQL),
     (dashboard.latest_first, dashboard.LATEST_FIRST_SQL),
     (dashboard.latest_listings, dashboard.LATEST_LISTINGS_SQL),
+    (progress.plan_week_compliance, progress.PLAN_WEEK_COMPLIANCE_SQL),
+    (progress.zone_weekly_volume, progress.ZONE_WEEKLY_VOLUME_SQL),
+    (progress.heartrate_trend, progress.HEARTRATE_TREND_SQL),
+    (progress.lap_pace_drift, progress.LAP_PACE_DRIFT_SQL),
     (jobs.transform_laps, jobs.TRANSFORM_LAPS_SQL),
     (jobs.transform_activities, jobs.TRANSFORM_ACTIVITIES_SQL),
     (jobs.incremental_sync, jobs.INCREMENTAL_SYNC_SQL),
