@@ -88,7 +88,7 @@ def _reseed(assigned: DataFrame, centres: DataFrame, groups: DataFrame) -> DataF
     return merged.where(F.col("cluster") < F.col("k")).dropDuplicates([GROUP, "k", "cluster"])
 
 
-def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 300, tol: float = 1e-9):
+def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 10_000, tol: float = 1e-9):
     """Lloyd's k-means per athlete for every ``k`` in ``ks``.
 
     ``points`` holds ``id``, ``athlete`` and ``features`` (equal length within
@@ -96,7 +96,8 @@ def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 300
     ``k`` distinct vectors. Initial centres are ``k`` distinct vectors chosen by
     a hash seeded with ``seed``. Returns ``(labels, centres)``: labels are
     ``(id, athlete, k, cluster, d2)`` and centres ``(athlete, k, cluster, centre)``,
-    each centre the mean of its members.
+    each centre the mean of its members. Centres that still move after
+    ``max_iter`` iterations are an error, never a result.
     """
     spark = points.sparkSession
     checkpoint_dir(spark)
@@ -130,6 +131,8 @@ def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 300
         centres = moved
         if shift is None or shift <= tol * tol:
             break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
     labels = _assign(points_k, centres).checkpoint(eager=True)
     final = _means(labels)
     return (

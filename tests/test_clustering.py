@@ -121,3 +121,10 @@ def test_tfidf_rows_are_unit_vectors(spark):
     w = features.tfidf_session_type(spark, data_dir("odd"))
     norms = w.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("n"))
     assert norms.where(F.abs(F.col("n") - 1) > 1e-9).count() == 0
+
+
+def test_kmeans_raises_while_centres_still_move(spark):
+    points = spark.createDataFrame([(i, 1, [x]) for i, x in enumerate([0.0, 1.0, 10.0, 11.0])], "id long, athlete long, features array<double>")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cl.kmeans(points, [2], max_iter=1)
+    assert cl.kmeans(points, [2])[0].groupBy("cluster").count().where("count = 2").count() == 2
