@@ -157,3 +157,51 @@ sums AS (
 SELECT a.id, a.athlete, f.n AS laps, f.pace AS first_pace, l.pace AS last_pace, l.pace / f.pace AS pace_change,
   l.heartrate / f.heartrate AS heartrate_change
 FROM activities a JOIN sums f ON f.activity = a.id AND f.half = 1 JOIN sums l ON l.activity = a.id AND l.half = 2"""
+
+
+def weekly_load_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Distance and intensity per athlete and calendar week, with an alert where the distance jumps.
+
+    A week is on alert if it has over 1.5 times the mean distance of the four
+    weeks before. Weeks without training have a row and count as 0.
+    """
+    df = activities_with(spark, root, ["athlete", "distance", "suffer_score"])
+    trained = (
+        df.where(F.col("athlete").isNotNull() & F.col("start_local").isNotNull())
+        .groupBy("athlete", F.date_trunc("week", "date").cast("date").alias("week_start"))
+        .agg(F.count("*").alias("n"), F.sum("distance").alias("metres"), F.sum("suffer_score").alias("effort"))
+    )
+    spans = trained.groupBy("athlete").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    weeks = spans.select("athlete", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    loads = weeks.join(trained, ["athlete", "week_start"], "left").select(
+        "athlete", "week_start",
+        F.coalesce("n", F.lit(0)).alias("activities"),
+        (F.coalesce("metres", F.lit(0.0)) / 1000).alias("distance_km"),
+        F.coalesce("effort", F.lit(0.0)).alias("intensity"),
+    )
+    before = Window.partitionBy("athlete").orderBy("week_start").rowsBetween(-4, -1)
+    baseline = F.when(F.count("*").over(before) == 4, F.avg("distance_km").over(before))
+    alert = F.coalesce(F.col("distance_km") > 1.5 * F.col("baseline_km"), F.lit(False))
+    return loads.withColumn("baseline_km", baseline).withColumn("alert", alert)
+
+
+WEEKLY_LOAD_ALERTS_SQL = ACTIVITIES_CTE + """,
+trained AS (
+  SELECT athlete, CAST(date_trunc('week', start_day) AS DATE) AS week_start, distance, suffer_score
+  FROM enriched WHERE athlete IS NOT NULL AND start_local IS NOT NULL
+),
+weeks AS (
+  SELECT athlete, CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS)) AS DATE) AS week_start
+  FROM trained GROUP BY athlete
+),
+loads AS (
+  SELECT w.athlete, w.week_start, count(t.athlete) AS activities, coalesce(sum(t.distance), 0.0) / 1000 AS distance_km,
+    coalesce(sum(t.suffer_score), 0.0) AS intensity
+  FROM weeks w LEFT JOIN trained t USING (athlete, week_start) GROUP BY ALL
+),
+compared AS (
+  SELECT l.*, (SELECT CASE WHEN count(*) = 4 THEN avg(b.distance_km) END FROM loads b
+    WHERE b.athlete = l.athlete AND b.week_start < l.week_start AND b.week_start >= l.week_start - INTERVAL 28 DAYS) AS baseline_km
+  FROM loads l
+)
+SELECT *, coalesce(distance_km > 1.5 * baseline_km, false) AS alert FROM compared"""
