@@ -7,17 +7,22 @@ and return what they wrote, read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import scratch_path
+from ..operators import activities as acts
+from ..operators.corrections import apply_deletions, apply_patches
 from ..operators.dedup import first_by_arrival
+from ..operators.weekly import weekly_volume
 from ..plans import sync
 from ..plans.transform import STORED_COLUMNS, TRANSFORMED_COLUMNS, transform_activities as transform_activities_job
 from ..plans.transform import transform_laps as transform_laps_job
 from ..sources import csv_exchange as csv
 from ..sources.feeds import read_activity_records, read_lap_records
-from ..sources.store import table_path
+from ..sources.snapshots import publish
+from ..sources.store import read_table, table_path
 from .common import ACTIVITIES_CTE
-from .derived import LAPS_CTE, ZONE_SHARES_SQL
+from .derived import APPLY_PATCHES_SQL, LAPS_CTE, ZONE_SHARES_SQL
 
 
 def transform_laps(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +108,40 @@ def csv_exchange(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "csv")
     csv.write_csv(stored, out)
     return csv.read_csv(spark, out, stored.schema)
+
+
+def corrected_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history with all manual corrections, its plan weeks and volumes derived anew.
+
+    Written as a new snapshot; the landed feed stays as it is. Plan names and
+    plan ids match one to one, so weeks are told apart by the name.
+    """
+    fixes = read_table(spark, root, "activity_fixes")
+    activities = acts.load_activities(spark, root, ["athlete", "name", "type", "workout_type", "distance", "moving_time"])
+    corrected = acts.with_week_session(acts.with_labels(apply_patches(apply_deletions(activities, fixes), fixes)))
+    metres = F.nanvl("distance", F.lit(None).cast("double"))
+    history = weekly_volume(corrected.withColumn("distance_km", metres / 1000), plan="plan_name").select(
+        "id", "athlete", "name", "type", "workout_type", F.col("distance_km").alias("distance"), "moving_time",
+        "plan_name", "session_type", "week_no", "session_no", "cumul_weekly_volume", "total_weekly_volume",
+    )
+    snapshot = publish(spark, scratch_path(spark, "corrected-history"), {"activities": history})
+    return spark.read.schema(history.schema).parquet(f"{snapshot}/activities")
+
+
+CORRECTED_HISTORY_SQL = f"""
+WITH stored AS ({ACTIVITIES_CTE}
+  SELECT id, athlete, fetched_at, landed_file, "position" FROM activities
+  WHERE id NOT IN (SELECT activity_id FROM activity_fixes WHERE action = 'delete')),
+corrected AS ({APPLY_PATCHES_SQL}),
+history AS (
+  SELECT s.*, c.name, c.type, c.workout_type, c.moving_time, CASE WHEN NOT isnan(c.distance) THEN c.distance / 1000 END AS distance,
+    coalesce(string_split(c.name, ' - ')[3], 'None') AS plan_name, coalesce(string_split(c.name, ' - ')[4], 'None') AS session_type,
+    coalesce(try_cast(regexp_extract(string_split(c.name, ' - ')[1], 'S(\\d+)/(\\d+)', 1) AS INTEGER), 0) AS week_no,
+    coalesce(try_cast(regexp_extract(string_split(c.name, ' - ')[2], '(\\d+)/(\\d+)', 1) AS INTEGER), 0) AS session_no
+  FROM stored s JOIN corrected c USING (id)
+)
+SELECT id, athlete, name, type, workout_type, distance, moving_time, plan_name, session_type, week_no, session_no,
+  CASE WHEN distance IS NOT NULL THEN sum(distance) OVER (PARTITION BY athlete, plan_name, week_no
+    ORDER BY session_no, fetched_at, landed_file, "position" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumul_weekly_volume,
+  coalesce(sum(distance) OVER (PARTITION BY athlete, plan_name, week_no), 0.0) AS total_weekly_volume
+FROM history"""

@@ -64,6 +64,7 @@ CASES = [
     (jobs.transform_activities, jobs.TRANSFORM_ACTIVITIES_SQL),
     (jobs.incremental_sync, jobs.INCREMENTAL_SYNC_SQL),
     (jobs.backfill, jobs.BACKFILL_SQL),
+    (jobs.corrected_history, jobs.CORRECTED_HISTORY_SQL),
     (features.impute_mean, features.IMPUTE_MEAN_SQL),
     (features.standardize_features, features.STANDARDIZE_FEATURES_SQL),
     (features.tfidf_session_type, features.TFIDF_SESSION_TYPE_SQL),
