@@ -17,7 +17,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -80,6 +80,18 @@ class _Pieces:
         return [np.array(ids, np.uint32) for ids in self.library.encode(texts, num_threads=1)]
 
 
+class _Memory(dict[str, bytes]):
+    """Ids by word; ``learn`` gives those of a word that is asked for the first time."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
+
+
 class _Words:
     """A tokenizers file, with a memory of words if its rules cut texts at white space."""
 
@@ -98,8 +110,8 @@ class _Words:
         self.letters_only = [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"] and before.get("behavior") is None and "Removed" in json.dumps(before)
         self.special = [x["content"] for x in rules["added_tokens"]]
         #: Ids of words as they stand in texts, and of their letters and marks.
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words = _Memory(self._learn)
+        self.parts = _Memory(self._merged)
         # Byte-level vocabularies spell each byte as a printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.spelling = dict(zip([b for b in range(256) if b not in plain], range(256, 512), strict=False))
@@ -113,32 +125,26 @@ class _Words:
         heads = self._library_ids([words[0] for words in cut])
         if len(self.words) > MEMORY_WORDS:
             self.words.clear()
-            self.parts = {"": b""}
-        self._learn(set().union(*(words[1:] for words in cut)) - self.words.keys())
+            self.parts.clear()
         known = self.words.__getitem__
         return [np.frombuffer(head + b"".join(map(known, words[1:])), np.uint32) for head, words in zip(heads, cut, strict=True)]
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that follow a space, or begin with their line break."""
-        other, parts = [], self.parts
-        for word in words:
-            spaced = word if word[:1] == "\n" else f" {word}"
-            if found := PLAIN.fullmatch(spaced):
-                start, letters, mark = found.groups()
-                if self.letters_only:
-                    start, letters = "", letters.lstrip().lower()
-                for part in (start, letters, mark):
-                    if part not in parts:
-                        parts[part] = self._merged(part)
-                self.words[word] = parts[start] + parts[letters] + parts[mark]
-            else:
-                other.append((word, spaced))
-        self.words.update(zip([w for w, _ in other], self._library_ids([s for _, s in other]), strict=True))
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word that follows a space, or begins with its line break."""
+        spaced = word if word[:1] == "\n" else f" {word}"
+        if not (found := PLAIN.fullmatch(spaced)):
+            return self._library_ids([spaced])[0]
+        start, letters, mark = found.groups()
+        if self.letters_only:
+            start, letters = "", letters.lstrip().lower()
+        return self.parts[start] + self.parts[letters] + self.parts[mark]
 
     def _merged(self, part: str) -> bytes:
         """The ids of a run of letters, a mark or a line break: what the rules hand to the merges as one."""
+        if not part:
+            return b""
         spelt = part.encode().decode("latin-1").translate(self.spelling)
         return array("I", [token.id for token in self.library.model.tokenize(spelt)]).tobytes()
