@@ -11,6 +11,7 @@ from ..operators import merge, quality
 from ..operators.dedup import first_by_arrival
 from ..sources.feeds import read_activity_records, read_lap_records
 from ..sources.ledger import load_ledger
+from ..sources.snapshots import publish
 from ..sources.store import read_table, table_path
 from .common import ACTIVITIES_CTE, ACTIVITY_FIELDS_SQL, LAP_FIELDS_SQL
 
@@ -102,12 +103,19 @@ SELECT id FROM seen_ids UNION SELECT id FROM activity_feed WHERE id IS NOT NULL"
 
 
 def insert_only_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Batch fetched from 2022-01-01 merged insert-only into the activities stored before it."""
+    """Batch fetched from 2022-01-01 merged insert-only into the activities stored before it.
+
+    The merged table is written as a new snapshot; an empty batch writes nothing.
+    """
     records = read_activity_records(spark, root)
     cut = F.lit("2022-01-01 00:00:00Z").cast("timestamp")
     stored = first_by_arrival(records.where(F.col("fetched_at") < cut))
     batch = records.where(F.col("fetched_at") >= cut)
-    return merge.insert_only_merge(stored, batch)
+    if batch.isEmpty():
+        return stored
+    merged = merge.insert_only_merge(stored, batch)
+    snapshot = publish(spark, scratch_path(spark, "merged-activities"), {"activities": merged})
+    return spark.read.schema(merged.schema).parquet(f"{snapshot}/activities")
 
 
 INSERT_ONLY_MERGE_SQL = DEDUP_ACTIVITIES_SQL
