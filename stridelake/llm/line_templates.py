@@ -1,11 +1,10 @@
 """Lines that recur across documents but for their variable fields.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
-number of words, then by their leading words, with numbers as wildcards. At a
-leaf, a template keeps all other words, or all but those of one section of the
-line, where a field of several words may vary. A template found in several
-documents is boilerplate: the first document keeps its line, and the line goes
-from all others.
+number of words, then by their leading words, with numbers as wildcards. A
+template keeps all other words, or all but those of one section of a long line.
+A template found in several documents is boilerplate: the first document keeps
+its line, and the line goes from all others.
 """
 
 from __future__ import annotations
@@ -15,52 +14,63 @@ from pyspark.sql import functions as F
 
 from .storage import materialise
 
-#: Leading words that choose the leaf.
+#: Leading words that a section never covers.
 LEADING = 3
-#: Shorter lines, such as headings, recur by chance.
-MIN_WORDS = 4
+#: Shorter lines, such as headings, recur by chance, so more documents must have them.
+SURE_WORDS = 4
+#: Documents that must share a short line.
+CHANCE_DOCUMENTS = 3
 #: Sections of which one may vary, in lines with at least ``MIN_SECTIONED`` words.
 SECTIONS = 3
 MIN_SECTIONED = 9
 
 #: Numbers, also within words, stand for anything.
 FIELD = "[0-9]+"
+WILDCARD = "*"
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """A row with ``template``, a hash, for every template that a line of ``words`` fits."""
+def _parsed(documents: DataFrame) -> DataFrame:
+    """A row for every line that is not blank: its number of words and hashes of its templates.
+
+    Lines of nothing but fields keep them, or all rows of numbers would be alike.
+    """
+    lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("masked", F.regexp_replace("text", FIELD, WILDCARD))
+    shown = F.when(F.col("masked").rlike(r"[^*\s]"), F.col("masked")).otherwise(F.col("text"))
+    lines = lines.select("doc_id", "line", F.trim(shown).alias("text")).withColumn("words", F.split("text", r"\s+"))
     n = F.size("words")
-    parsed = lines.where(n >= MIN_WORDS).withColumn("leaf", F.xxhash64(n, F.slice("words", 1, LEADING)))
 
     def without(section: int) -> Column:
         """The words after the leading ones, less a section."""
         rest = n - LEADING
         start, end = F.floor(rest * section / SECTIONS).cast("int"), F.floor(rest * (section + 1) / SECTIONS).cast("int")
-        return F.xxhash64("leaf", F.lit(section), F.slice("words", LEADING + 1, start), F.slice("words", LEADING + 1 + end, rest - end))
+        kept = F.slice("words", LEADING + 1, start), F.slice("words", LEADING + 1 + end, rest - end)
+        return F.xxhash64(n, F.slice("words", 1, LEADING), F.lit(section), *kept)
 
-    exact = F.array(F.xxhash64("leaf", "words"))
     sectioned = F.when(n >= MIN_SECTIONED, F.array(*[without(k) for k in range(SECTIONS)])).otherwise(F.array().cast("array<long>"))
-    return parsed.select("doc_id", "line", F.explode(F.concat(exact, sectioned)).alias("template"))
+    return lines.select("doc_id", "line", n.alias("n"), F.xxhash64("words").alias("exact"), sectioned.alias("sectioned"))
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with recurring lines taken out of ``text``, ``n_recurring`` and ``n_dropped``.
 
     ``n_recurring`` counts a document's lines whose template other documents
-    share, ``n_dropped`` those that went because a smaller ``doc_id`` has it. All
+    share, ``n_dropped`` those that went because a smaller ``doc_id`` has it. Lines
+    of fewer than ``SURE_WORDS`` words count once ``CHANCE_DOCUMENTS`` documents share them; blank lines never do. All
     rows are kept, also those left without lines; a null text stays null, and a
     null ``doc_id`` neither drops lines nor makes others drop them. Rows that
     repeat a ``doc_id`` should repeat its text too, and do not count as another
     document. Columns named like the results are replaced.
     """
     kept = [c for c in documents.columns if c not in ("text", "n_recurring", "n_dropped")]
-    fields = F.regexp_replace("text", FIELD, "*")
-    lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(fields, "\n")).alias("line", "text"))
-    lines = materialise(_templates(lines.select("doc_id", "line", F.split(F.trim("text"), r"\s+").alias("words"))), "line-templates")
-    recurring = materialise(
-        lines.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last").select("template", "keeper"),
-        "recurring-templates",
-    )
+    parsed = materialise(_parsed(documents), "lines")
+    sure = parsed.where(F.col("n") >= SURE_WORDS).select("doc_id", "line", F.explode(F.concat(F.array("exact"), "sectioned")).alias("template"))
+    short = parsed.where(F.col("n") < SURE_WORDS).select("doc_id", "line", F.col("exact").alias("template"))
+    lines = sure.unionByName(short)
+    shared = sure.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+    common = short.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("documents"))
+    common = common.where(F.col("documents") >= CHANCE_DOCUMENTS)
+    recurring = materialise(shared.select("template", "keeper").unionByName(common.select("template", "keeper")), "recurring-templates")
     marked = (
         lines.join(recurring, "template")
         .groupBy("doc_id", "line")

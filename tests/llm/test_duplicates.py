@@ -68,6 +68,17 @@ def test_recurring_lines_stay_with_the_first_document(spark, odd, odd_rows, empt
     assert drop_recurring_lines(empty).count() == 0
 
 
+def dropped(spark, texts):
+    """Ids of the documents that lose a line."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["doc_id"] for r in drop_recurring_lines(rows).orderBy("doc_id").collect() if r["n_dropped"]]
+
+
+def test_short_lines_recur_too(spark):
+    texts = [f"{prose(i, 12)}\n\n{'All rights reserved.' if i < 4 else 'Seen twice.'}" for i in range(6)]
+    assert dropped(spark, texts) == [1, 2, 3]
+
+
 def test_reparameterised_questions_are_found(spark, odd, empty):
     item = "Anna walks 12 km to school with her brother and then 5 km back. How far does Anna walk in all?"
     texts = {
