@@ -1,36 +1,47 @@
 """Lines that recur across documents but for their variable fields.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
-number of words, then by their leading words, with numbers as wildcards. A
-template keeps all other words, or all but those of one section of a long line.
-A template found in several documents is boilerplate: the first document keeps
-its line, and the line goes from all others.
+number of words, then by their leading words, with words that hold a digit as
+wildcards. A template keeps all other words, or all but those of one section of
+a long line, or only those at places where the lines of the leaf agree: names
+and other fields made of words vary from line to line. A template found in
+several documents is boilerplate: the first document keeps its line, and the
+line goes from all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import materialise
+from .storage import materialise, sendable
 
 #: Leading words that a section never covers.
 LEADING = 3
 #: Shorter lines, such as headings, recur by chance, so more documents must have them.
 SURE_WORDS = 4
-#: Documents that must share a short line.
+#: Documents that must share a short line, or a template with places that vary.
 CHANCE_DOCUMENTS = 3
 #: Sections of which one may vary, in lines with at least ``MIN_SECTIONED`` words.
 SECTIONS = 3
 MIN_SECTIONED = 9
 
-#: Numbers, also within words, stand for anything.
-FIELD = "[0-9]+"
+#: Leading words that choose a leaf; each line is in one leaf for either depth.
+DEPTHS = (2, 3)
+#: Prose that begins alike goes on at any length. A leaf must hold this share of all lines with its leading words.
+SAME_LENGTH = 0.25
+#: A place keeps its words if one word has more than this share of the leaf's different lines, or all of them.
+AGREED = 0.5
+#: Leaves that may be sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+#: Words with a digit stand for anything.
+FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WILDCARD = "*"
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    """A row for every line that is not blank: its number of words and hashes of its templates.
+    """A row for every line that is not blank: its words, and hashes of its templates and leading words.
 
     Lines of nothing but fields keep them, or all rows of numbers would be alike.
     """
@@ -48,7 +59,34 @@ def _parsed(documents: DataFrame) -> DataFrame:
         return F.xxhash64(n, F.slice("words", 1, LEADING), F.lit(section), *kept)
 
     sectioned = F.when(n >= MIN_SECTIONED, F.array(*[without(k) for k in range(SECTIONS)])).otherwise(F.array().cast("array<long>"))
-    return lines.select("doc_id", "line", n.alias("n"), F.xxhash64("words").alias("exact"), sectioned.alias("sectioned"))
+    heads = F.array(*[F.xxhash64(F.lit(depth), F.slice("words", 1, depth)) for depth in DEPTHS])
+    return lines.select("doc_id", "line", "text", n.alias("n"), F.xxhash64("words").alias("exact"), sectioned.alias("sectioned"), heads.alias("heads"))
+
+
+def _varied(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``template`` of lines that agree with others of their leaf in most places."""
+    placed = lines.where(F.col("n") > min(DEPTHS)).select("n", "exact", F.explode("heads").alias("head"))
+    leaves = placed.groupBy("head", "n", "exact").count().groupBy("head", "n").agg(F.count("*").alias("kinds"), F.sum("count").alias("uses"))
+    begun = F.sum("uses").over(Window.partitionBy("head"))
+    leaves = leaves.withColumn("begun", begun).where((F.col("kinds") > 1) & (F.col("uses") >= CHANCE_DOCUMENTS) & (F.col("uses") >= SAME_LENGTH * F.col("begun")))
+    leaves = sendable(materialise(leaves.select("head", "n", "kinds"), "line-leaves"), BROADCAST_ROWS)
+    inside = lines.select("doc_id", "line", "text", "n", "exact", F.explode("heads").alias("head")).join(leaves, ["head", "n"])
+    inside = materialise(inside, "leaf-lines")
+
+    kinds = inside.groupBy("head", "n", "exact").agg(F.first("text").alias("text"), F.first("kinds").alias("kinds"))
+    places = kinds.select("head", "n", "kinds", F.posexplode(F.split("text", r"\s+")).alias("place", "word"))
+    tops = places.groupBy("head", "n", "kinds", "place", "word").count().groupBy("head", "n", "kinds", "place").agg(F.max("count").alias("top"))
+    agreed = tops.groupBy("head", "n").agg(F.sort_array(F.collect_list(F.struct("place", (F.col("top") / F.col("kinds")).alias("share")))).alias("places"))
+    agreed = sendable(materialise(agreed.select("head", "n", F.col("places.share").alias("shares")), "leaf-places"), BROADCAST_ROWS)
+
+    def masked(fixed: Column) -> Column:
+        return F.zip_with("words", fixed, lambda word, keep: F.when(keep, word).otherwise(WILDCARD))
+
+    most, every = F.transform("shares", lambda s: s > AGREED), F.transform("shares", lambda s: s == 1)
+    rows = inside.join(agreed, ["head", "n"]).withColumn("words", F.split("text", r"\s+"))
+    rows = rows.select("doc_id", "line", "head", "n", F.explode(F.array(masked(most), masked(every))).alias("kept"))
+    literal = F.size(F.filter("kept", lambda word: word != WILDCARD))
+    return rows.where((literal >= 2) & (2 * literal >= F.col("n"))).select("doc_id", "line", F.xxhash64("head", "kept").alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -56,7 +94,8 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
 
     ``n_recurring`` counts a document's lines whose template other documents
     share, ``n_dropped`` those that went because a smaller ``doc_id`` has it. Lines
-    of fewer than ``SURE_WORDS`` words count once ``CHANCE_DOCUMENTS`` documents share them; blank lines never do. All
+    of fewer than ``SURE_WORDS`` words, and lines alike only in most places, count
+    once ``CHANCE_DOCUMENTS`` documents share them; blank lines never do. All
     rows are kept, also those left without lines; a null text stays null, and a
     null ``doc_id`` neither drops lines nor makes others drop them. Rows that
     repeat a ``doc_id`` should repeat its text too, and do not count as another
@@ -66,9 +105,10 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     parsed = materialise(_parsed(documents), "lines")
     sure = parsed.where(F.col("n") >= SURE_WORDS).select("doc_id", "line", F.explode(F.concat(F.array("exact"), "sectioned")).alias("template"))
     short = parsed.where(F.col("n") < SURE_WORDS).select("doc_id", "line", F.col("exact").alias("template"))
-    lines = sure.unionByName(short)
+    unsure = materialise(short.unionByName(_varied(parsed)), "unsure-templates")
+    lines = sure.unionByName(unsure)
     shared = sure.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
-    common = short.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("documents"))
+    common = unsure.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("documents"))
     common = common.where(F.col("documents") >= CHANCE_DOCUMENTS)
     recurring = materialise(shared.select("template", "keeper").unionByName(common.select("template", "keeper")), "recurring-templates")
     marked = (

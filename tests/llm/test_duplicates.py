@@ -79,6 +79,19 @@ def test_short_lines_recur_too(spark):
     assert dropped(spark, texts) == [1, 2, 3]
 
 
+def test_fields_of_digits_and_of_words(spark):
+    def among_prose(lines):
+        return [f"{prose(i, 12)}\n{line}" for i, line in enumerate(lines)]
+
+    assert dropped(spark, among_prose(["Viewed 1,234 times today", "Viewed 56 times today", "Viewed a7-x times today"])) == [1, 2]
+    assert dropped(spark, among_prose(["Posted by Anna Smith", "Posted by Ben Jones", "Posted by Anna Brown", "Posted by Zoe Hill"])) == [1, 2, 3]
+    long = "This notice was sent by {} to all members of {} last week"
+    assert dropped(spark, among_prose([long.format(*x) for x in (("Anna", "Rome"), ("Ben", "Oslo"), ("Zoe", "Bern"))])) == [1, 2]
+    assert dropped(spark, among_prose(["1 2 3 4", "5 6 7 8", "9 8 7 6"])) == []
+    begun = ["We went " + prose(90 + i, 2 + i // 3 * 3) for i in range(24)]  # prose that begins alike, at many lengths
+    assert dropped(spark, among_prose(begun)) == []
+
+
 def test_reparameterised_questions_are_found(spark, odd, empty):
     item = "Anna walks 12 km to school with her brother and then 5 km back. How far does Anna walk in all?"
     texts = {
