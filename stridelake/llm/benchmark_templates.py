@@ -10,7 +10,9 @@ an accidental likeness does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import materialise, sendable
@@ -18,23 +20,29 @@ from .storage import materialise, sendable
 WINDOW = 8
 #: Words of a window that must be more than placeholders.
 LITERAL = 4
+#: New values may have more or fewer words; places of the text after them move by up to so many.
+SLACK = 8
 #: Benchmark windows, and leaking documents, that may be sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 NUMBER, UNIT, NAME = "#", "@", "^"
+#: Joins the parts of a number, and names that follow one another, to one word.
+TIE = "\u2040"
 UNITS = "mm cm m km in ft yd mi mg g kg t oz lb ml cl l s ms min h hr hours minutes seconds days weeks years percent dollars euros cents miles meters metres kilometers grams liters litres degrees"
 
 
 def _plain(text: Column) -> Column:
-    """The words without marks, one space apart."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
+    """The words without marks, one space apart; numbers, and runs of names, are one word each."""
+    tied = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N})[.,](?=\p{N})", TIE)
+    tied = F.regexp_replace(tied, r" (?=\p{Lu})(?<=(?<!\p{L})\p{Lu}\p{L}{0,30} )", TIE)
+    return F.trim(F.regexp_replace(tied, rf"[^\p{{L}}\p{{N}}{TIE}]+", " "))
 
 
 def _template(plain: Column) -> Column:
     """The same words with placeholders, in lower case."""
-    numbers = F.regexp_replace(plain, r"\p{N}+", NUMBER)
+    numbers = F.regexp_replace(plain, rf"\p{{N}}+(?:{TIE}\p{{N}}+)*", NUMBER)
     units = F.regexp_replace(numbers, f"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})(?= |$)", UNIT)
-    return F.lower(F.regexp_replace(units, r"(?<!\p{L})\p{Lu}\p{L}*", f"\\{NAME}"))
+    return F.lower(F.regexp_replace(units, rf"(?<!\p{{L}})\p{{Lu}}[\p{{L}}{TIE}]*", f"\\{NAME}"))
 
 
 def _windows(words: Column) -> Column:
@@ -50,47 +58,72 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
     ``WINDOW`` words follow one another in it with consistent values; ``share``
     is the largest such share, and ``verbatim`` says that no value was changed.
     Items of fewer words, null texts and windows made mostly of placeholders match
-    nothing. Repeated documents or items give one row. Columns other than
-    ``doc_id``, ``item_id`` and ``text`` are ignored.
+    nothing. Repeated documents or items
+    give one row. Columns other than ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
-    items = benchmark.select("item_id", F.split(_plain(F.col("text")), " ").alias("item_raw"), F.split(_template(_plain(F.col("text"))), " ").alias("item_words"))
+    plain = _plain(F.col("text"))
+    items = benchmark.select("item_id", "text", F.split(plain, " ").alias("item_raw"), F.split(_template(plain), " ").alias("item_words"))
     items = materialise(items.dropDuplicates(["item_id", "item_raw"]), "benchmark-templates")
     literal = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     known = items.select("item_id", "item_words", F.explode(_windows(F.col("item_words"))).alias("w")).where(literal >= LITERAL)
-    known = materialise(known.select("item_id", F.col("w.place").alias("item_place"), "w.window"), "benchmark-windows")
-    counts = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    known = materialise(known.select("item_id", F.size("item_words").alias("length"), F.col("w.place").alias("item_place"), "w.window"), "benchmark-windows")
+    counts = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"), F.min("length").alias("length"))
 
-    words = F.split(_template(_plain(F.col("text"))), " ")
+    words = F.split(_template(plain), " ")
     found = documents.select("doc_id", words.alias("words")).select("doc_id", F.explode(_windows(F.col("words"))).alias("w")).select("doc_id", "w.*")
-    hits = (
-        found.join(sendable(known, BROADCAST_ROWS), "window")
+    shifts = (
+        found.join(sendable(known.drop("length"), BROADCAST_ROWS), "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.countDistinct("item_place").alias("hits"))
-        .join(counts, "item_id")
-        .select("doc_id", "item_id", "shift", F.least(F.lit(1.0), F.col("hits") / F.col("windows")).alias("share"))
+        .agg(F.collect_set("item_place").alias("places"))
+    )
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-SLACK, SLACK)
+    own = F.array(F.struct("shift", "places"))
+    parts = F.explode(F.array_distinct(F.array(own, F.col("around")))).alias("parts")
+    hits = shifts.withColumn("around", F.collect_list(F.struct("shift", "places")).over(near)).select("doc_id", "item_id", "around", parts)
+    matched = F.size(F.array_distinct(F.flatten("parts.places")))
+    # One shift alone is no verbatim copy if its neighbours explain more of the item.
+    whole = (F.size("parts") == 1) & (matched == F.size(F.array_distinct(F.flatten("around.places"))))
+    hits = (
+        hits.join(counts, "item_id")
+        .select("doc_id", "item_id", "parts", whole.alias("whole"), F.least(F.lit(1.0), matched / F.col("windows")).alias("share"))
         .where(F.col("share") >= min_share)
+        .distinct()
     )
     hits = materialise(hits, "benchmark-hits")
-    return _consistent(hits, documents, items).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
+    leaks = _consistent(hits, documents, items.drop("text"))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
 
 
 def _consistent(hits: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
     """The hits whose placeholders stand for the same values wherever they return, with ``verbatim``."""
     wanted = sendable(hits.withColumnRenamed("doc_id", "_hit"), BROADCAST_ROWS)
     texts = documents.join(wanted, documents["doc_id"].eqNullSafe(F.col("_hit"))).select(
-        "doc_id", "item_id", "shift", "share", _plain(F.col("text")).alias("plain")
+        "doc_id", "item_id", "parts", "whole", "share", _plain(F.col("text")).alias("plain")
     )
     both = texts.select("*", F.split("plain", " ").alias("raw"), F.split(_template(F.col("plain")), " ").alias("words")).join(items, "item_id")
 
-    def slot(i: Column) -> Column:
-        place = i + F.col("shift")
+    def slot(i: Column, shift: Column) -> Column:
+        place = i + shift
         same = F.get("words", place) == F.get("item_words", i)
         return F.when(
             same & F.get("item_words", i).isin(NUMBER, UNIT, NAME),
             F.struct(F.get("item_raw", i).alias("theirs"), F.get("raw", place).alias("ours")),
         )
 
-    slots = F.array_distinct(F.array_compact(F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), slot)))
-    mapped = both.withColumn("slots", slots)
-    once = F.size("slots") == F.size(F.array_distinct(F.col("slots.theirs")))
-    return mapped.where(once).select("doc_id", "item_id", "share", F.forall("slots", lambda s: s["theirs"] == s["ours"]).alias("verbatim"))
+    def slots(places: Callable[[Column], Column]) -> Column:
+        """Values at the ``places`` of the item that each shift explains."""
+        found = F.transform("parts", lambda part: F.transform(places(part), lambda i: slot(i, part["shift"])))
+        return F.array_distinct(F.array_compact(F.flatten(found)))
+
+    def inside(part: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(part["places"], lambda p: F.sequence(p, p + WINDOW - 1))))
+
+    def once(name: str) -> Column:
+        return F.size(name) == F.size(F.array_distinct(F.col(f"{name}.theirs")))
+
+    everywhere = F.sequence(F.lit(0), F.size("item_words") - 1)
+    all_slots = F.when(F.size("parts") == 1, slots(lambda _: everywhere)).otherwise(slots(inside))
+    mapped = both.select("*", all_slots.alias("slots"))
+    unchanged = F.col("whole") & F.forall("slots", lambda s: s["theirs"] == s["ours"])
+    leaks = once("slots")
+    return mapped.where(leaks).select("doc_id", "item_id", "share", unchanged.alias("verbatim"))

@@ -106,3 +106,18 @@ def test_reparameterised_questions_are_found(spark, odd, empty):
     assert got == {(1, 0): True, (2, 0): False}  # in document 3 the same name has two values
     assert benchmark_leaks(odd, benchmark).count() == benchmark_leaks(empty, benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.where("false")).count() == 0
+
+
+def test_new_values_of_other_lengths(spark):
+    walk = "Anna walks 12 km to school with her brother and then 5 km back. How far does Anna walk in all?"
+    parts = [prose(60 + i, 11).lower() for i in range(4)]
+    items = [(0, walk), (4, " 12 ".join(parts))]
+    texts = [
+        walk.replace("12", "1.5").replace(" 5 ", " 2.5 "),
+        walk.replace("Anna", "Mary Ann").replace("12", "1,200"),
+        " about a dozen ".join(parts),
+    ]
+    rows = [(i, f"{prose(i, 30)} so {text} {prose(40 + i, 30)}") for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(0, 0): False, (1, 0): False, (2, 4): False}
