@@ -5,7 +5,8 @@ number give way to placeholders. Windows of a template meet those of the
 benchmark by their hash. A hit counts if the values behind the placeholders can
 be mapped from the benchmark's to the document's one to one place after
 another: a question that was given new numbers keeps each of them throughout,
-an accidental likeness does not.
+an accidental likeness does not. Texts without a window that has enough words
+between its values are looked for word by word instead.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ WINDOW = 8
 LITERAL = 4
 #: New values may have more or fewer words; places of the text after them move by up to so many.
 SLACK = 8
+#: A verbatim run of so many words, or of half the item, is a leak whatever its share.
+RUN = 13
 #: Benchmark windows, and leaking documents, that may be sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -31,10 +34,11 @@ TIE = "\u2040"
 UNITS = "mm cm m km in ft yd mi mg g kg t oz lb ml cl l s ms min h hr hours minutes seconds days weeks years percent dollars euros cents miles meters metres kilometers grams liters litres degrees"
 
 
-def _plain(text: Column) -> Column:
-    """The words without marks, one space apart; numbers, and runs of names, are one word each."""
+def _plain(text: Column, names: bool = True) -> Column:
+    """The words without marks, one space apart; numbers, and runs of ``names``, are one word each."""
     tied = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N})[.,](?=\p{N})", TIE)
-    tied = F.regexp_replace(tied, r" (?=\p{Lu})(?<=(?<!\p{L})\p{Lu}\p{L}{0,30} )", TIE)
+    if names:
+        tied = F.regexp_replace(tied, r" (?=\p{Lu})(?<=(?<!\p{L})\p{Lu}\p{L}{0,30} )", TIE)
     return F.trim(F.regexp_replace(tied, rf"[^\p{{L}}\p{{N}}{TIE}]+", " "))
 
 
@@ -45,20 +49,21 @@ def _template(plain: Column) -> Column:
     return F.lower(F.regexp_replace(units, rf"(?<!\p{{L}})\p{{Lu}}[\p{{L}}{TIE}]*", f"\\{NAME}"))
 
 
-def _windows(words: Column) -> Column:
+def _windows(words: Column, size: int = WINDOW) -> Column:
     """Place (from 0) and hash of every window; none if there are fewer words."""
-    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("window")))
+    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("window")))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.25) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` and ``verbatim`` for every document that holds a benchmark text.
 
     A document leaks an item if at least ``min_share`` of the item's windows of
-    ``WINDOW`` words follow one another in it with consistent values; ``share``
-    is the largest such share, and ``verbatim`` says that no value was changed.
-    Items of fewer words, null texts and windows made mostly of placeholders match
-    nothing. Repeated documents or items
+    ``WINDOW`` words follow one another in it with consistent values, or if these
+    hold ``RUN`` words or half of the item verbatim; ``share`` is the largest such share,
+    and ``verbatim`` says that no value was changed. Items without a window of
+    enough literal words leak if they stand in the document word for word, or
+    ``RUN`` words of them do. Null texts match nothing. Repeated documents or items
     give one row. Columns other than ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
     plain = _plain(F.col("text"))
@@ -83,30 +88,57 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
     matched = F.size(F.array_distinct(F.flatten("parts.places")))
     # One shift alone is no verbatim copy if its neighbours explain more of the item.
     whole = (F.size("parts") == 1) & (matched == F.size(F.array_distinct(F.flatten("around.places"))))
+    needed = F.least(F.lit(RUN), F.floor(F.col("length") / 2)) - WINDOW + 1
     hits = (
         hits.join(counts, "item_id")
-        .select("doc_id", "item_id", "parts", whole.alias("whole"), F.least(F.lit(1.0), matched / F.col("windows")).alias("share"))
-        .where(F.col("share") >= min_share)
+        .select("doc_id", "item_id", "parts", whole.alias("whole"), F.greatest(F.lit(1), needed).cast("int").alias("run"), F.least(F.lit(1.0), matched / F.col("windows")).alias("share"))
+        .where((F.col("share") >= min_share) | (matched >= F.col("run")))
         .distinct()
     )
     hits = materialise(hits, "benchmark-hits")
-    leaks = _consistent(hits, documents, items.drop("text"))
+    leaks = _consistent(hits, documents, items.drop("text"), min_share).unionByName(_word_for_word(documents, items.join(counts, "item_id", "left_anti")))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
 
 
-def _consistent(hits: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The hits whose placeholders stand for the same values wherever they return, with ``verbatim``."""
+def _word_for_word(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents with the exact words of ``items``, or with ``RUN`` words in a row of the longer ones."""
+    words = F.split(F.lower(_plain(F.col("text"), names=False)), " ")
+    items = items.select("item_id", words.alias("words")).where(F.col("words")[0] != "").withColumn("size", F.least(F.lit(RUN), F.size("words")))
+    items = materialise(items, "benchmark-words")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    if not sizes:
+        return documents.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("verbatim"))
+
+    def runs(some: list[int]) -> Column:
+        """Windows of every size; a size is part of its windows' hashes."""
+        return F.explode(F.flatten(F.array(*[F.coalesce(_windows(F.col("words"), n), F.array().cast("array<struct<place:int,window:bigint>>")) for n in some])))
+
+    known = items.select("item_id", "size", "words", runs(sizes).alias("w")).where(F.xxhash64(F.slice("words", F.col("w.place") + 1, F.col("size"))) == F.col("w.window"))
+    known = materialise(known.select("item_id", F.col("w.place").alias("item_place"), "w.window").distinct(), "benchmark-runs")
+    counts = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    found = documents.select("doc_id", words.alias("words")).select("doc_id", runs(sizes).alias("w")).select("doc_id", "w.window")
+    hits = found.join(sendable(known, BROADCAST_ROWS), "window").groupBy("doc_id", "item_id").agg(F.countDistinct("item_place").alias("hits"))
+    return hits.join(counts, "item_id").select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("share"), F.lit(True).alias("verbatim"))
+
+
+def _consistent(hits: DataFrame, documents: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
+    """The hits whose placeholders stand for the same values wherever they return, with ``verbatim``.
+
+    A hit below ``min_share`` needs a long verbatim run as well.
+    """
     wanted = sendable(hits.withColumnRenamed("doc_id", "_hit"), BROADCAST_ROWS)
     texts = documents.join(wanted, documents["doc_id"].eqNullSafe(F.col("_hit"))).select(
-        "doc_id", "item_id", "parts", "whole", "share", _plain(F.col("text")).alias("plain")
+        "doc_id", "item_id", "parts", "whole", "run", "share", _plain(F.col("text")).alias("plain")
     )
     both = texts.select("*", F.split("plain", " ").alias("raw"), F.split(_template(F.col("plain")), " ").alias("words")).join(items, "item_id")
 
     def slot(i: Column, shift: Column) -> Column:
         place = i + shift
         same = F.get("words", place) == F.get("item_words", i)
+        # A name at either end may have been joined with one of the text around the item.
+        joined = i.isin(F.lit(0), F.size("item_words") - 1) & (F.get("item_words", i) == NAME) & F.get("raw", place).contains(TIE)
         return F.when(
-            same & F.get("item_words", i).isin(NUMBER, UNIT, NAME),
+            same & ~joined & F.get("item_words", i).isin(NUMBER, UNIT, NAME),
             F.struct(F.get("item_raw", i).alias("theirs"), F.get("raw", place).alias("ours")),
         )
 
@@ -121,9 +153,14 @@ def _consistent(hits: DataFrame, documents: DataFrame, items: DataFrame) -> Data
     def once(name: str) -> Column:
         return F.size(name) == F.size(F.array_distinct(F.col(f"{name}.theirs")))
 
+    def copied(part: Column) -> Column:
+        """Whether a run of windows is the same word for word."""
+        exact = F.filter(part["places"], lambda p: F.slice("raw", p + part["shift"] + 1, WINDOW) == F.slice("item_raw", p + 1, WINDOW))
+        return F.exists(exact, lambda p: F.size(F.array_intersect(exact, F.sequence(p, p + F.col("run") - 1))) == F.col("run"))
+
     everywhere = F.sequence(F.lit(0), F.size("item_words") - 1)
     all_slots = F.when(F.size("parts") == 1, slots(lambda _: everywhere)).otherwise(slots(inside))
-    mapped = both.select("*", all_slots.alias("slots"))
+    mapped = both.select("*", all_slots.alias("slots"), slots(inside).alias("inner"))
     unchanged = F.col("whole") & F.forall("slots", lambda s: s["theirs"] == s["ours"])
-    leaks = once("slots")
+    leaks = ((F.col("share") >= min_share) & once("slots")) | (once("inner") & F.exists("parts", copied))
     return mapped.where(leaks).select("doc_id", "item_id", "share", unchanged.alias("verbatim"))

@@ -108,16 +108,18 @@ def test_reparameterised_questions_are_found(spark, odd, empty):
     assert benchmark_leaks(documents, benchmark.where("false")).count() == 0
 
 
-def test_new_values_of_other_lengths(spark):
+def test_new_values_of_other_lengths_and_short_items(spark):
     walk = "Anna walks 12 km to school with her brother and then 5 km back. How far does Anna walk in all?"
+    half = "the old baker sells seven loaves every single morning before noon but none after lunch today"
     parts = [prose(60 + i, 11).lower() for i in range(4)]
-    items = [(0, walk), (4, " 12 ".join(parts))]
+    items = [(0, walk), (4, " 12 ".join(parts)), (1, "What is 17 + 25?"), (2, "Anna, Ben, Carl, Dora, Emil, Fritz, Gina, Hugo, Ida"), (3, half)]
     texts = [
         walk.replace("12", "1.5").replace(" 5 ", " 2.5 "),
         walk.replace("Anna", "Mary Ann").replace("12", "1,200"),
         " about a dozen ".join(parts),
+        items[2][1], items[3][1], " ".join(half.split()[:8]), "What is 17 + 26?", f"Question {walk.replace('Anna', 'Ben')}",
     ]
     rows = [(i, f"{prose(i, 30)} so {text} {prose(40 + i, 30)}") for i, text in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert got == {(0, 0): False, (1, 0): False, (2, 4): False}
+    assert got == {(0, 0): False, (1, 0): False, (2, 4): False, (3, 1): True, (4, 2): True, (5, 3): True, (7, 0): False}
