@@ -1,8 +1,8 @@
 """Corpus queries of ``(spark, root)`` over a folder of corpus tables.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``,
-``n_chars``), ``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``,
-``quality``, ``toxic``). Tokenizer files are looked up in ``TOKENIZER_DIR``.
+``n_chars``), ``benchmark`` (``item_id``, ``text``), ``labels`` (``doc_id``,
+``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``). Tokenizer files are looked up in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from .line_templates import drop_recurring_lines
 from .near_duplicates import near_duplicate_groups
 from .neighbours import with_next
 from .personal_data import STRICT_KINDS, find_personal_data, span_list
+from .ranked_search import search_documents
 from .soft_mixture import copies, domain_posteriors, fit_rates
 from .storage import materialise, read_documents
 from .token_counts import count_tokens
 from .token_files import read_token_ids, write_token_ids
+from .vector_links import linked_vectors
 from .version_sketch import fingerprint, likeness, part_digests
 
 #: Id that ends each document in the token files.
@@ -145,3 +147,13 @@ def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold benchmark texts, and which."""
     return benchmark_leaks(read_documents(spark, root), read_documents(spark, root, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The near copies of every embedding: how many, and the group they form."""
+    return linked_vectors(read_documents(spark, root, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return search_documents(read_documents(spark, root), read_documents(spark, root, "benchmark"))
