@@ -63,39 +63,38 @@ def read_lap_records(spark: SparkSession, root: str, columns: list[str] | None =
     return lap_records(read_table(spark, root, "lap_feed"), columns)
 
 
-def read_landed_pages(
-    spark: SparkSession, path: str, record_schema: T.StructType, fetched_at: Column | None = None
-) -> DataFrame:
-    """Read landed JSON files, each holding one page (an array of records) or an error object.
-
-    Every file is one JSON document. A page becomes one row per record with
-    its 0-based ``position``; an error object, which is not an array, becomes
-    a single row with only ``message`` set. ``landed_file`` is the file path
-    and ``fetched_at`` defaults to the file's modification time, the moment
-    the sync landed it. The result has the layout of the landed feed tables.
+def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below ``path`` as one document: ``landed_file``, ``fetched_at`` (when it landed) and ``body``."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("landed_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def landed_records(documents: DataFrame, record_schema: T.StructType) -> DataFrame:
+    """The records in landed JSON documents, in the layout of a landed feed table, with their ``status``.
+
+    A document (``landed_file``, ``fetched_at``, ``body``) holds a page, which is a list of
+    records, or a bare object. Every object becomes one row with its 0-based
+    ``position``: a ``record`` if it has an id, else an ``error``, which keeps its
+    ``message``. A document that is cut off, empty or no JSON becomes one
+    ``truncated`` row at position 0. An empty page has no rows.
     """
     record_schema = T.StructType([f for f in record_schema.fields if f.name not in ARRIVAL])
-    raw = (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("landed_file"),
-            (fetched_at if fetched_at is not None else F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        )
-    )
-    is_page = F.ltrim(F.col("value")).startswith("[")
-    page = F.from_json(F.col("value"), T.ArrayType(record_schema))
-    error = F.from_json(F.col("value"), T.StructType([T.StructField("message", T.StringType())]))
-    records = F.when(is_page, page).otherwise(
-        F.array(F.struct(*[(error["message"] if f.name == "message" else F.lit(None).cast(f.dataType)).alias(f.name)
-                           for f in record_schema.fields]))
+    # A bare object is read as a list of one: a cut-off list is null, a cut-off object would look like an empty record.
+    body = F.regexp_replace("body", r"^\s+", "")
+    page = F.when(body.startswith("["), body).when(body != "", F.concat(F.lit("["), body, F.lit("]")))
+    parsed = documents.select("landed_file", "fetched_at", F.from_json(page, T.ArrayType(record_schema)).alias("_page"))
+    rows = parsed.where(F.col("_page").isNull() | (F.size("_page") > 0)).select(
+        "landed_file", "fetched_at", F.posexplode_outer("_page").alias("_at", "_r")
     )
-    exploded = raw.select("landed_file", "fetched_at", F.posexplode(records).alias("position", "r"))
-    return exploded.select(
-        *[F.col(f"r.{f.name}").alias(f.name) for f in record_schema.fields if f.name == "id"],
-        F.col("landed_file"),
-        F.col("position").cast("int").alias("position"),
-        F.col("fetched_at"),
-        *[F.col(f"r.{f.name}").alias(f.name) for f in record_schema.fields if f.name != "id"],
+    status = F.when(F.col("_at").isNull(), "truncated").when(F.col("_r.id").isNull(), "error").otherwise("record")
+    return rows.select(
+        F.col("_r.id").alias("id"),
+        "landed_file",
+        F.coalesce("_at", F.lit(0)).cast("int").alias("position"),
+        "fetched_at",
+        *[F.col(f"_r.{f.name}").alias(f.name) for f in record_schema.fields if f.name != "id"],
+        status.alias("status"),
     )
-

@@ -1,5 +1,6 @@
 """Readers and writers: CSV exchange, landed JSON pages, the ledger and snapshots."""
 
+import datetime as dt
 import json
 import os
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stridelake import schemas
+from stridelake.plans.landing import land_feeds, landing_report
+from stridelake.plans.sync import incremental_sync, read_stored_activities
 from stridelake.sources import csv_exchange, snapshots
-from stridelake.sources.feeds import activity_records, read_landed_pages
+from stridelake.sources.feeds import activity_records, landed_records, read_landed_documents
 from stridelake.sources.ledger import load_ledger
 
 # Titles made up for the test, with quotes, commas, line breaks, accents,
@@ -48,7 +51,7 @@ def test_landed_pages_with_an_error_object(spark, scratch):
         json.dump(page, f)
     with open(os.path.join(folder, "page-002.json"), "w") as f:
         json.dump({"message": "Rate Limit Exceeded", "errors": []}, f)
-    feed = read_landed_pages(spark, folder, schemas.ACTIVITY_FEED)
+    feed = landed_records(read_landed_documents(spark, folder), schemas.ACTIVITY_FEED)
     rows = sorted(feed.select("id", "position", "message", "landed_file").collect(), key=lambda r: (r.landed_file, r.position))
     assert [(r.id, r.position, r.message) for r in rows] == [(11, 0, None), (12, 1, None), (None, 0, "Rate Limit Exceeded")]
     recs = {r.id: r for r in activity_records(feed).collect()}
@@ -72,3 +75,38 @@ def test_unfinished_snapshot_is_ignored(spark, scratch):
     assert snapshots.latest(spark, store) == first
     assert snapshots.is_published(spark, store, "a-000001") and not snapshots.is_published(spark, store, "a-000002")
     assert spark.read.parquet(first + "/t").agg(F.count("*")).first()[0] == 3
+
+
+def test_landing_keeps_damaged_documents_and_can_be_repeated(spark, scratch):
+    lap = {"id": 7, "activity": {"id": 11}, "athlete": {"id": 5}, "distance": 400.0, "pace_zone": 2}
+    # Made-up documents: whole, empty, damaged in several ways, and with a field of the wrong type.
+    bodies = {
+        "a1": ("activity", ' \n[{"id": 11, "name": "é\\"\\n", "distance": 1e3, "athlete": {"id": 5}}, {"message": "none"}]'),
+        "a2": ("activity", '[{"id": 20, "name": "cut o'),
+        "a3": ("activity", '{"message": "cut o'),
+        "a4": ("activity", "[]"),
+        "a5": ("activity", ""),
+        "a6": ("activity", None),
+        "a7": ("activity", '{"id": 12}'),
+        "a8": ("activity", '[{"id": 13, "distance": "far"}, {"id": 14, "distance": 2.5}]'),
+        "a9": ("activity", "<html>Bad gateway</html>"),
+        "l1": ("lap", json.dumps([lap])),
+    }
+    rows = [(feed, name, dt.datetime(2024, 1, 1), body) for name, (feed, body) in bodies.items()]
+    documents = spark.createDataFrame(rows, "feed string, landed_file string, fetched_at timestamp, body string")
+    land_feeds(spark, documents.where("landed_file < 'a5'"), scratch)
+    for _ in range(2):
+        land_feeds(spark, documents.unionByName(documents.limit(3)), scratch)
+    report = {(r.landed_file, r.position): r for r in landing_report(spark, scratch).collect()}
+    assert {k: (r.status, r.id, r.distance, r.message) for k, r in report.items()} == {
+        ("a1", 0): ("record", 11, 1000.0, None), ("a1", 1): ("error", None, None, "none"),
+        ("a2", 0): ("truncated", None, None, None), ("a3", 0): ("truncated", None, None, None),
+        ("a5", 0): ("truncated", None, None, None), ("a6", 0): ("truncated", None, None, None),
+        ("a7", 0): ("record", 12, None, None), ("a8", 0): ("record", 13, None, None), ("a8", 1): ("record", 14, 2.5, None),
+        ("a9", 0): ("truncated", None, None, None), ("l1", 0): ("record", 7, 400.0, None),
+    }
+    assert report["a1", 0].name == 'é"\n' and report["l1", 0].activity == 11
+    assert landing_report(spark, scratch).count() == len(report)
+    # The landed tables are feed tables: the sync reads them as they are.
+    snapshot = incremental_sync(spark, scratch, os.path.join(scratch, "store"))
+    assert {r.id for r in read_stored_activities(spark, snapshot).collect()} == {11, 12, 13, 14}
