@@ -178,5 +178,6 @@ def label_languages(documents: DataFrame, model: Model) -> DataFrame:
     if not model.labels:
         return documents.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    labelled = documents.select(*kept, label(lettered).alias("_label"))
+    # Marked so that a filter on the result does not run it a second time.
+    labelled = documents.select(*kept, label.asNondeterministic()(lettered).alias("_label"))
     return labelled.select(*kept, "_label.lang_pred", "_label.score")

@@ -180,12 +180,14 @@ def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], to
     ``weights`` are the wanted shares of all tokens; a domain left out gets none.
     The total is the least one that uses every wanted document, so wanted
     domains are repeated where they fall short, and only unwanted ones shrink.
-    Steps end when no total moves by more than ``tolerance`` of all tokens.
+    Without any wanted domain every document is used once. Steps end when no total moves by more than ``tolerance`` of all tokens.
     ``rows`` is read once for each step, so it should be a stored table.
     """
     unknown = set(weights) - set(domains)
     if unknown:
         raise ValueError(f"no labelled documents for {sorted(unknown)}")
+    if not sum(weights.values()):
+        return rows.withColumn("rate", F.lit(1.0))
     steps: list[list[float]] = []
 
     def rate() -> Column:

@@ -74,7 +74,7 @@ def _in_grid_order(classes: DataFrame, axes: np.ndarray, epsilon: float) -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
     placed = classes.mapInArrow(place, "id long, weight long, vector array<double>, cells array<int>")
-    ranked = ordered_scan(placed, [], [F.col("cells").asc(), F.col("id").asc()], rank="_place")
+    ranked = ordered_scan(placed, [], [F.col("cells").asc(), F.col("id").asc()], rank="_place", max_task_rows=0)
     return ranked.select("id", "weight", "vector", F.floor((F.col("_place") - 1) / INTERVAL).alias("interval"))
 
 

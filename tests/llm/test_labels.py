@@ -104,3 +104,13 @@ def test_mixture_meets_its_targets(spark, odd, odd_rows, empty):
     assert names == ["prose"] and fit_rates(alone, names, {"prose": 1.0}).count() == len(odd_rows)
     few, names = domain_posteriors(empty, documents)
     assert fit_rates(few, names, {"prose": 1.0}).count() == 0
+
+
+def test_a_filter_on_the_language_labels_each_text_once(odd):
+    plan = label_languages(odd, fit_languages(odd)).where("lang_pred != 'und'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_mixture_without_wanted_domains_uses_every_document_once(spark):
+    rows = spark.createDataFrame([(1, 5.0, [1.0])], "doc_id long, tokens double, posteriors array<double>")
+    assert fit_rates(rows, ["toxic"], {}).first()["rate"] == 1.0
