@@ -2,7 +2,7 @@
 
 import pytest
 
-from stridelake.queries import dashboard, derived, device, features, jobs, progress, records, weekly
+from stridelake.queries import dashboard, derived, device, features, jobs, progress, records, sessions, weekly
 
 from .oracle import assert_same_rows, data_dir
 
@@ -70,6 +70,8 @@ CASES = [
     (features.tfidf_session_type, features.TFIDF_SESSION_TYPE_SQL),
     (device.sport_period_filter, device.SPORT_PERIOD_FILTER_SQL),
     (device.device_export, device.DEVICE_EXPORT_SQL),
+    (sessions.merged_sessions, sessions.MERGED_SESSIONS_SQL),
+    (sessions.personal_bests, sessions.PERSONAL_BESTS_SQL),
 ]
 
 
