@@ -12,9 +12,11 @@ and is skipped. Each activity is taken once: by its first record in arrival
 order, even when a later batch brings an earlier record of an id that is
 already stored (that record then replaces the stored one).
 
-Per batch, only what the batch touches is recomputed: the zones of
-activities that received laps, and the weekly volume of the plan weeks of
-new or replaced activities.
+Per batch, only what the batch touches is computed and written anew: the zones of
+activities that received laps, and the buckets of stored plan weeks with new,
+replaced or refreshed activities. Every ``CLEAN_EVERY`` batches the stream merges small
+data folders and expires the snapshots of its earlier batches, so storage stays in proportion to
+the data however long it runs.
 """
 
 from __future__ import annotations
@@ -26,16 +28,17 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..operators.dedup import first_by_arrival
 from ..operators.plans import continue_plan_ids
-from ..operators.weekly import weekly_volume
 from ..operators.zones import ZONE_SHARE_COLUMNS, attach_zone_shares
-from ..plans.sync import STORED_ACTIVITY_TABLE, stored_tables
+from ..plans.sync import STORED_ACTIVITY_TABLE, publish_changes, read_stored_activities, stored_ledger, stored_tables
 from ..plans.transform import STORED_COLUMNS, STORED_LAP_COLUMNS, transform_activities, transform_laps
 from ..sources import snapshots
 from ..sources.feeds import activity_records, lap_records
-from ..sources.ledger import load_ledger
 
 ARRIVAL = schemas.ARRIVAL_COLUMNS
-WEEK = ["athlete", "plan_id", "week_no"]
+#: Batches between two cleanings, snapshots that a cleaning keeps, and the time running readers have.
+CLEAN_EVERY = 10
+KEEP = 3
+GRACE_SECONDS = 3600.0
 
 
 def _source_rows(stream: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
@@ -55,7 +58,7 @@ def merge_batch(spark: SparkSession, store: str, acts_raw: DataFrame, laps_raw:
     if snapshots.is_published(spark, store, snap_id):
         return None
     stored, stored_laps, snap = stored_tables(spark, store)
-    ledger = load_ledger(spark, f"{snap}/ledger" if snap else initial_ledger)
+    ledger = stored_ledger(spark, snap, initial_ledger)
 
     first = first_by_arrival(activity_records(acts_raw))
     unseen = first.join(ledger, "id", "left_anti")
@@ -65,10 +68,9 @@ def merge_batch(spark: SparkSession, store: str, acts_raw: DataFrame, laps_raw:
 
     batch_laps = transform_laps(lap_records(laps_raw))
     new_laps = batch_laps.join(stored_laps.select("id"), "id", "left_anti")
-    laps = stored_laps.unionByName(new_laps).select(*STORED_LAP_COLUMNS)
-
     if fresh.isEmpty() and new_laps.isEmpty():
         return None
+    laps = stored_laps.unionByName(new_laps).select(*STORED_LAP_COLUMNS)
 
     def laps_for(ids: DataFrame) -> DataFrame:
         return laps.join(ids.select(F.col("id").alias("activity")).distinct(), "activity", "left_semi")
@@ -76,25 +78,11 @@ def merge_batch(spark: SparkSession, store: str, acts_raw: DataFrame, laps_raw:
     kept = stored.join(fresh.select("id"), "id", "left_anti")
     known = kept.select("athlete", "plan_name", "plan_id")
     transformed = transform_activities(fresh, laps_for(fresh), known_plans=known, keep_arrival=True)
-
     touched = new_laps.select(F.col("activity").alias("id")).distinct()
     refreshed = attach_zone_shares(kept.join(touched, "id", "left_semi").drop(*ZONE_SHARE_COLUMNS), laps_for(touched))
-    untouched = kept.join(touched, "id", "left_anti")
-    merged = untouched.unionByName(refreshed.select(*kept.columns)).drop("cumul_weekly_volume", "total_weekly_volume")
-    merged = merged.unionByName(transformed)
-
-    weeks = transformed.select(*WEEK).unionByName(stored.join(earlier.select("id"), "id", "left_semi").select(*WEEK)).distinct()
-    cond = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in WEEK]
-    week_keys = weeks.select(*[F.col(c).alias(f"_w_{c}") for c in WEEK])
-    in_weeks = merged.join(week_keys, cond, "left_semi")
-    rest = merged.join(week_keys, cond, "left_anti")
-    recomputed = weekly_volume(in_weeks.withColumn("distance_km", F.col("distance"))).drop("distance_km")
-    previous = stored.select("id", "cumul_weekly_volume", "total_weekly_volume")
-    carried = rest.join(previous, "id", "left")
-    activities = recomputed.unionByName(carried).select(*STORED_COLUMNS, *ARRIVAL)
-
-    new_ledger = ledger.unionByName(unseen.select("id"))
-    return snapshots.publish(spark, store, {"activities": activities, "laps": laps, "ledger": new_ledger}, snap_id)
+    changed = transformed.unionByName(refreshed.select(*transformed.columns))
+    seen = unseen.select("id") if snap else ledger.unionByName(unseen.select("id"))
+    return publish_changes(spark, store, snap, changed, new_laps, seen, snap_id)
 
 
 def file_stream(
@@ -128,10 +116,12 @@ def run_streaming_sync(
     checkpoint: str,
     initial_ledger: str,
     max_files: int | None = None,
+    grace_seconds: float = GRACE_SECONDS,
 ) -> None:
     """Consume everything landed so far (``availableNow``) into ``store``; resumable from ``checkpoint``.
 
-    Each source is a landing folder and an optional file-name glob.
+    Each source is a landing folder and an optional file-name glob. Data that no kept
+    snapshot needs is deleted after ``grace_seconds``.
     """
     stream = feed_stream(spark, activity_source, lap_source, max_files)
     name = snapshots.stream_name(checkpoint)
@@ -141,6 +131,8 @@ def run_streaming_sync(
             spark, store, _source_rows(batch, "activity", schemas.ACTIVITY_FEED), _source_rows(batch, "lap", schemas.LAP_FEED),
             initial_ledger, epoch, name,
         )
+        if epoch % CLEAN_EVERY == CLEAN_EVERY - 1:
+            snapshots.clean(spark, store, KEEP, grace_seconds)
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -151,7 +143,7 @@ def stored_activities(spark: SparkSession, store: str) -> DataFrame:
     snap = snapshots.latest(spark, store)
     if snap is None:
         return spark.createDataFrame([], STORED_ACTIVITY_TABLE).select(*STORED_COLUMNS)
-    return spark.read.schema(STORED_ACTIVITY_TABLE).parquet(f"{snap}/activities").select(*STORED_COLUMNS)
+    return read_stored_activities(spark, snap)
 
 
 __all__ = ["merge_batch", "run_streaming_sync", "stored_activities", "continue_plan_ids"]

@@ -42,7 +42,7 @@ def test_rerun_changes_nothing_and_late_sessions_update_their_week(spark, scratc
     assert stored.columns.count("total_weekly_volume") == 1
     got = {r.id: (r.cumul_weekly_volume, r.total_weekly_volume) for r in stored.collect()}
     assert got == {1: (1.0, 6.0), 2: (3.0, 6.0), 3: (6.0, 6.0)}
-    ledger = spark.read.parquet(f"{snap2}/ledger")
+    ledger = snapshots.read(spark, snap2, "ledger", schemas.LEDGER)
     assert sorted(r.id for r in ledger.collect()) == [1, 2, 3]
 
 
