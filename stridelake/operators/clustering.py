@@ -1,25 +1,19 @@
 """Distributed clustering of session feature vectors, per athlete.
 
-All algorithms run for every athlete at once, keyed by the athlete, as
-DataFrame joins and aggregations; an athlete's points are never gathered in
-one task.
+All algorithms run for every athlete at once. An athlete's points are compared in
+blocks (see :mod:`stridelake.operators.neighbours`), so no task or table holds all of a large athlete's pairs.
 
 * :func:`kmeans` is Lloyd's algorithm for several ``k`` at once (the elbow
-  needs k = 1..14): each iteration joins the points with their group's
-  centres, takes the nearest centre and averages the members. A centre left
+  needs k = 1..14). The points of most athletes fit one task, which runs to the end there. For
+  larger ones each iteration joins the points with their centres and averages the members;
+  an athlete's ``k`` drops out as soon as its centres have settled. A centre left
   without members is moved to the point farthest from its own centre, so every
-  label stays in use. It stops at a fixed point, when no centre moves.
-* :func:`radius_pairs` is an exact radius self-join without comparing all
-  pairs: points are placed on a grid of cells as wide as the radius over a
-  few coordinates, and only points in adjacent cells are compared. Two points
-  within the radius differ by at most the radius in every coordinate, so they
-  always lie in adjacent cells.
-* :func:`k_distance` finds each point's k-th nearest distance with the same
-  grid, doubling the cell width for the points whose answer is not yet
-  certain (fewer than k candidates, or a k-th distance beyond the cell width).
+  label stays in use. The result is a fixed point, in which no centre moves.
+* :func:`elbow` chooses the number of clusters from the inertia for each ``k``.
+* :func:`k_distance` first takes each point's k nearest within its block. The largest of
+  these distances bounds how far the block has to look, which leaves few other blocks.
 * :func:`dbscan` counts neighbours within ``eps`` (the point itself
-  included), links core points that are neighbours, labels connected
-  components by iterated minimum-label propagation, numbers them from 0 per
+  included), joins core points that are neighbours, numbers the groups from 0 per
   athlete by their smallest core id, gives each border point the smallest
   label of its neighbouring cores and marks the rest as noise (-1).
 
@@ -28,22 +22,28 @@ Iterations cut their lineage with reliable checkpoints.
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir
+from .neighbours import GROUP, KEY, Block, compare, held_together, in_blocks, meetings, squared_distances
 from .ordered import ordered_scan
 
-GROUP = "_g"
+#: Points of one athlete that k-means handles within a task.
+TASK_POINTS = 20_000
+#: Inertias closer than this, relative to the first one, are equal.
+EQUAL = 1e-9
 
 
 def _group_key(df: DataFrame) -> DataFrame:
     """A null-safe join key for the athlete: the athlete wrapped in a struct."""
-    return df.withColumn(GROUP, F.struct(F.col("athlete").alias("athlete")))
+    return df.withColumn(GROUP, F.struct(F.col("athlete").cast("long").alias("athlete")))
 
 
 def dist2(a: Column, b: Column) -> Column:
@@ -54,13 +54,68 @@ def dist2(a: Column, b: Column) -> Column:
 # ---------------------------------------------------------------- k-means
 
 
-def _assign(points_k: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre of every point (ties to the smaller label) and its squared distance."""
+def lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Labels, squared distances and centres of a fixed point for ``k`` clusters, or None if it isn't reached.
+
+    ``points`` holds at least ``k`` distinct rows. The first centres are drawn with a chance
+    in proportion to their squared distance from those before.
+    """
+    rng = np.random.default_rng(seed)
+    centres = points[[rng.integers(len(points))]]
+    while len(centres) < k:
+        apart = squared_distances(points, centres).min(axis=1)
+        centres = np.vstack([centres, points[rng.choice(len(points), p=apart / apart.sum())]])
+    labels = None
+    for _ in range(max_iter):
+        apart = squared_distances(points, centres)
+        before, labels = labels, apart.argmin(axis=1)
+        own = apart[np.arange(len(points)), labels]
+        if labels_same(before, labels):
+            return labels, own, centres
+        for empty in np.setdiff1d(np.arange(k), labels):
+            # The farthest point of a cluster that keeps another one.
+            shared = np.bincount(labels, minlength=k)[labels] > 1
+            far = np.where(shared, own, -1).argmax()
+            labels[far], own[far] = empty, 0
+        centres = np.stack([points[labels == c].mean(axis=0) for c in range(k)])
+    return None
+
+
+def labels_same(before: np.ndarray | None, now: np.ndarray) -> bool:
+    return before is not None and np.array_equal(before, now)
+
+
+FITTED = f"{KEY}, k int, settled boolean, members array<struct<id: long, cluster: int, d2: double>>, centres array<array<double>>"
+
+
+def _fit_whole(ks: list[int], seed: int, max_iter: int):
+    """K-means of an athlete whose points are all in one task."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        lists = table.column("features").combine_chunks()
+        points = lists.flatten().to_numpy().reshape(len(lists), -1).astype(float)
+        ids, distinct = table.column("id").to_pylist(), len(np.unique(points, axis=0))
+        rows = []
+        for k in (k for k in ks if k <= distinct):
+            found = lloyd(points, k, seed, max_iter)
+            labels, apart, centres = found if found else ([], [], np.zeros((0, 0)))
+            members = [{"id": i, "cluster": int(c), "d2": float(d)} for i, c, d in zip(ids, labels, apart, strict=False)]
+            rows.append({GROUP: table.column(GROUP)[0].as_py(), "k": k, "settled": found is not None, "members": members, "centres": centres.tolist()})
+        key = pa.struct([("athlete", pa.int64())])
+        member = pa.struct([("id", pa.int64()), ("cluster", pa.int32()), ("d2", pa.float64())])
+        types = [(GROUP, key), ("k", pa.int32()), ("settled", pa.bool_()), ("members", pa.list_(member)), ("centres", pa.list_(pa.list_(pa.float64())))]
+        return pa.Table.from_pylist(rows, pa.schema(types))
+
+    return fit
+
+
+def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Nearest centre of every point for each ``k`` (ties to the smaller label) and its squared distance."""
     packed = centres.groupBy(GROUP, "k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("_cs"))
-    joined = points_k.join(packed, [GROUP, "k"])
     d = F.transform(F.col("_cs"), lambda c: dist2(F.col("features"), c["centre"]))
     nearest = F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int")
-    return joined.select("id", GROUP, "k", "features", "_cs", d.alias("_d")).select(
+    return points.join(packed, GROUP).select("id", GROUP, "k", "features", "_cs", d.alias("_d")).select(
         "id", GROUP, "k", "features",
         F.element_at(F.col("_cs"), nearest)["cluster"].cast("int").alias("cluster"),
         F.array_min(F.col("_d")).alias("d2"),
@@ -73,19 +128,45 @@ def _means(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _reseed(assigned: DataFrame, centres: DataFrame, groups: DataFrame) -> DataFrame:
+def _reseed(assigned: DataFrame, centres: DataFrame, groups: DataFrame, most: int) -> DataFrame:
     """Give every label without members the next farthest point of its group as centre."""
     present = centres.groupBy(GROUP, "k").agg(F.collect_set("cluster").alias("_present"))
     missing = (
-        groups.join(present, [GROUP, "k"], "left")
-        .select(GROUP, "k", F.array_except(F.sequence(F.lit(0), F.col("k") - 1), F.coalesce(F.col("_present"), F.array().cast("array<int>"))).alias("_missing"))
-        .select(GROUP, "k", F.posexplode("_missing").alias("_slot", "cluster"))
+        groups.join(present, [GROUP, "k"])
+        .select(GROUP, "k", F.posexplode(F.array_except(F.sequence(F.lit(0), F.col("k") - 1), "_present")).alias("_slot", "cluster"))
     )
-    far = Window.partitionBy(GROUP, "k").orderBy(F.col("d2").desc(), F.col("id"))
-    farthest = assigned.withColumn("_slot", F.row_number().over(far) - 1).where(F.col("_slot") < F.col("k"))
-    reseeded = missing.join(farthest.select(GROUP, "k", "_slot", F.col("features").alias("centre")), [GROUP, "k", "_slot"])
-    merged = centres.unionByName(reseeded.select(GROUP, "k", "cluster", "centre"))
-    return merged.where(F.col("cluster") < F.col("k")).dropDuplicates([GROUP, "k", "cluster"])
+    # The fixed limit lets each task drop all but its own farthest points before they are gathered.
+    far = F.row_number().over(Window.partitionBy(GROUP, "k").orderBy(F.col("d2").desc(), F.col("id")))
+    farthest = assigned.withColumn("_far", far).where(F.col("_far") <= most)
+    reseeded = missing.join(farthest.select(GROUP, "k", (F.col("_far") - 1).alias("_slot"), F.col("features").alias("centre")), [GROUP, "k", "_slot"])
+    return centres.unionByName(reseeded.select(GROUP, "k", "cluster", "centre"))
+
+
+def _fit_spread(points: DataFrame, ks: list[int], seed: int, max_iter: int, tol: float) -> tuple[DataFrame, DataFrame]:
+    """K-means of athletes with more points than a task takes: labels and centres."""
+    distinct = points.groupBy(GROUP, "features").agg(F.min("id").alias("_rep"))
+    first = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.xxhash64(F.lit(seed), F.col("_rep")), F.col("_rep")))
+    seeds = distinct.withColumn("_n", first).where(F.col("_n") <= max(ks)).checkpoint(eager=True)
+    groups = seeds.groupBy(GROUP).agg(F.count("*").alias("_nd")).select(GROUP, "_nd", F.explode(F.array(*map(F.lit, ks))).alias("k"))
+    groups = groups.where(F.col("k") <= F.col("_nd")).select(GROUP, "k")
+    centres = seeds.join(groups, GROUP).where(F.col("_n") <= F.col("k")).select(
+        GROUP, "k", (F.col("_n") - 1).cast("int").alias("cluster"), F.col("features").alias("centre")
+    ).checkpoint(eager=True)
+    settled = []
+    for _ in range(max_iter):
+        assigned = _assign(points, centres)
+        moved = _reseed(assigned, _means(assigned), groups, max(ks)).checkpoint(eager=True)
+        far = F.max(F.coalesce(dist2(F.col("n.centre"), F.col("o.centre")), F.lit(float("inf")))) > tol * tol
+        moving = moved.alias("n").join(centres.alias("o"), [GROUP, "k", "cluster"], "left").groupBy(GROUP, "k").agg(far.alias("_moving"))
+        moving = moving.where("_moving").select(GROUP, "k").checkpoint(eager=True)
+        settled.append(moved.join(moving, [GROUP, "k"], "left_anti"))
+        groups, centres = moving, moved.join(moving, [GROUP, "k"], "left_semi")
+        if moving.isEmpty():
+            break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
+    labels = _assign(points, reduce(DataFrame.unionByName, settled)).checkpoint(eager=True)
+    return labels.select("id", GROUP, "k", "cluster", "d2"), _means(labels)
 
 
 def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 10_000, tol: float = 1e-9):
@@ -93,52 +174,24 @@ def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 10_
 
     ``points`` holds ``id``, ``athlete`` and ``features`` (equal length within
     an athlete). A ``(athlete, k)`` pair is fitted when the athlete has at least
-    ``k`` distinct vectors. Initial centres are ``k`` distinct vectors chosen by
-    a hash seeded with ``seed``. Returns ``(labels, centres)``: labels are
+    ``k`` distinct vectors. Returns ``(labels, centres)``: labels are
     ``(id, athlete, k, cluster, d2)`` and centres ``(athlete, k, cluster, centre)``,
     each centre the mean of its members. Centres that still move after
     ``max_iter`` iterations are an error, never a result.
     """
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    pts = _group_key(points.select("id", "athlete", "features")).checkpoint(eager=True)
-    distinct = pts.groupBy(GROUP, "features").agg(F.min("id").alias("_rep"))
-    counts = distinct.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_nd"))
-    groups = (
-        counts.select(GROUP, "_nd", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-        .where(F.col("k") <= F.col("_nd"))
-        .select(GROUP, "k")
-    )
-    points_k = pts.join(groups, GROUP).select("id", GROUP, "k", "features").checkpoint(eager=True)
-
-    first = Window.partitionBy(GROUP, "k").orderBy(F.xxhash64(F.lit(seed), F.col("_rep")), F.col("_rep"))
-    centres = (
-        distinct.join(groups, GROUP)
-        .withColumn("cluster", (F.row_number().over(first) - 1).cast("int"))
-        .where(F.col("cluster") < F.col("k"))
-        .select(GROUP, "k", "cluster", F.col("features").alias("centre"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_iter):
-        assigned = _assign(points_k, centres)
-        moved = _reseed(assigned, _means(assigned), groups).checkpoint(eager=True)
-        shift = (
-            moved.alias("n")
-            .join(centres.alias("o"), [GROUP, "k", "cluster"], "full")
-            .agg(F.max(F.coalesce(dist2(F.col("n.centre"), F.col("o.centre")), F.lit(float("inf")))))
-            .first()[0]
-        )
-        centres = moved
-        if shift is None or shift <= tol * tol:
-            break
-    else:
+    checkpoint_dir(points.sparkSession)
+    pts = _group_key(points.select("id", "athlete", "features")).drop("athlete").checkpoint(eager=True)
+    large = pts.groupBy(GROUP).count().where(F.col("count") > TASK_POINTS).select(GROUP).checkpoint(eager=True)
+    fitted = pts.join(large, GROUP, "left_anti").groupBy(GROUP).applyInArrow(_fit_whole(ks, seed, max_iter), FITTED).checkpoint(eager=True)
+    if not fitted.where("NOT settled").isEmpty():
         raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
-    labels = _assign(points_k, centres).checkpoint(eager=True)
-    final = _means(labels)
-    return (
-        labels.select("id", F.col(f"{GROUP}.athlete").alias("athlete"), "k", "cluster", "d2"),
-        final.select(F.col(f"{GROUP}.athlete").alias("athlete"), "k", "cluster", "centre"),
-    )
+    labels = fitted.select(GROUP, "k", F.inline("members")).select("id", GROUP, "k", "cluster", "d2")
+    centres = fitted.select(GROUP, "k", F.posexplode("centres").alias("cluster", "centre"))
+    if not large.isEmpty():
+        spread = _fit_spread(pts.join(large, GROUP, "left_semi"), ks, seed, max_iter, tol)
+        labels, centres = labels.unionByName(spread[0]), centres.unionByName(spread[1])
+    athlete = F.col(f"{GROUP}.athlete").alias("athlete")
+    return labels.select("id", athlete, "k", "cluster", "d2"), centres.select(athlete, "k", "cluster", "centre")
 
 
 def inertia(labels: DataFrame) -> DataFrame:
@@ -146,79 +199,54 @@ def inertia(labels: DataFrame) -> DataFrame:
     return labels.groupBy("athlete", "k").agg(F.sum("d2").alias("inertia"), F.count(F.lit(1)).alias("points"))
 
 
-# ------------------------------------------------------ grid-blocked joins
-
-
-def _grid_cells(features: Column, dims: list[int], width: Column) -> Column:
-    """Cell coordinates of the chosen coordinates (negative indices count from the end)."""
-    size = F.size(features)
-    return F.array(*[F.floor(F.element_at(features, size + 1 + d if d < 0 else F.lit(d + 1)) / width).cast("long") for d in dims])
-
-
-def _neighbour_cells(cells: Column, n_dims: int) -> Column:
-    offsets = list(itertools.product((-1, 0, 1), repeat=n_dims))
-    return F.array(*[F.array(*[cells[i] + o for i, o in enumerate(off)]) for off in offsets])
+def elbow(inertias: DataFrame) -> DataFrame:
+    """``athlete``, ``k`` and ``inertia`` of ``inertias``, with ``chosen`` for one ``k`` of each athlete.
 
-
-def candidate_pairs(queries: DataFrame, points: DataFrame, width: Column, dims: list[int]) -> DataFrame:
-    """Pairs ``(id, other, d2)`` of each query and every point in its own or an adjacent cell.
-
-    ``queries`` and ``points`` hold ``id``, ``_g`` and ``features``; ``width``
-    may differ per query row (a column of ``queries``), in which case the
-    points are placed on that query's grid.
+    The elbow is the ``k`` whose inertia lies farthest below the straight line from the first
+    to the last one; of several as far, the smallest.
     """
-    q = queries.select(
-        "id", GROUP, F.col("features").alias("_qf"), width.alias("_w"),
-    ).withColumn("_cells", _grid_cells(F.col("_qf"), dims, F.col("_w")))
-    q = q.select("id", GROUP, "_qf", "_w", F.explode(_neighbour_cells(F.col("_cells"), len(dims))).alias("_cell"))
-    widths = q.select(GROUP, "_w").distinct()
-    p = points.select(F.col("id").alias("other"), F.col(GROUP).alias("_pg"), F.col("features").alias("_pf"))
-    p = p.join(widths.withColumnRenamed(GROUP, "_pg"), "_pg").withColumn("_cell", _grid_cells(F.col("_pf"), dims, F.col("_w")))
-    joined = q.join(p.withColumnRenamed("_pg", GROUP), [GROUP, "_w", "_cell"])
-    return joined.select("id", GROUP, "other", "_w", dist2(F.col("_qf"), F.col("_pf")).alias("d2"))
+    curve = inertias.groupBy(F.struct("athlete").alias(GROUP)).agg(F.array_sort(F.collect_list(F.struct("k", "inertia"))).alias("c"))
+    first, last = F.col("c")[0], F.element_at("c", -1)
+    slope = F.coalesce(F.try_divide(last["inertia"] - first["inertia"], last["k"] - first["k"]), F.lit(0.0))
+    below = F.transform("c", lambda p: first["inertia"] + slope * (p["k"] - first["k"]) - p["inertia"])
+    curve = curve.select(GROUP, "c", below.alias("below"))
+    enough = F.array_max("below") - EQUAL * first["inertia"]
+    chosen = F.array_position(F.transform("below", lambda b: b >= enough), F.lit(True))
+    rows = curve.select(GROUP, chosen.alias("_chosen"), F.posexplode("c").alias("_at", "p"))
+    return rows.select(f"{GROUP}.athlete", "p.k", "p.inertia", (F.col("_at") + 1 == F.col("_chosen")).alias("chosen"))
 
 
-def radius_pairs(points: DataFrame, eps: float, dims: list[int]) -> DataFrame:
-    """All pairs ``(id, other)`` of the same athlete within Euclidean distance ``eps`` (each point with itself too)."""
-    pts = _group_key(points.select("id", "athlete", "features"))
-    pairs = candidate_pairs(pts, pts, F.lit(float(eps)), dims)
-    return pairs.where(F.sqrt("d2") <= eps).select("id", GROUP, "other", "d2")
+# ------------------------------------------------------------- k-distance
 
 
-def k_distance(points: DataFrame, k: int, dims: list[int], start_width: float = 0.5, max_rounds: int = 64) -> DataFrame:
+def k_distance(points: DataFrame, k: int, dims: list[int], width: float = 0.5) -> DataFrame:
     """Distance from each point to its ``k``-th nearest point of the same athlete, itself first at 0.
 
     Athletes with fewer than ``k`` points get no rows. Returns ``(id, athlete, k_distance)``.
+    ``dims`` and ``width`` lay the grid by which points are sorted; they change no result.
     """
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    pts = _group_key(points.select("id", "athlete", "features"))
-    sizes = pts.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    pts = pts.join(sizes, GROUP).where(F.col("_n") >= k).drop("_n").checkpoint(eager=True)
-    pending = pts.withColumn("_width", F.lit(float(start_width))).checkpoint(eager=True)
-    done = None
-    for _ in range(max_rounds):
-        pairs = candidate_pairs(pending, pts, F.col("_width"), dims)
-        nearest = Window.partitionBy("id").orderBy(F.col("d2"), F.col("other"))
-        kth = (
-            pairs.withColumn("_r", F.row_number().over(nearest))
-            .where(F.col("_r") <= k)
-            .groupBy("id", GROUP, "_w")
-            .agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
-        )
-        certain = (F.col("_found") >= k) & (F.sqrt("_kth") <= F.col("_w"))
-        settled = kth.where(certain).select("id", GROUP, F.sqrt("_kth").alias("k_distance")).checkpoint(eager=True)
-        done = settled if done is None else done.unionByName(settled)
-        pending = (
-            pending.join(settled.select("id"), "id", "left_anti")
-            .withColumn("_width", F.col("_width") * 2)
-            .checkpoint(eager=True)
-        )
-        if pending.isEmpty():
-            break
-    else:
-        raise RuntimeError("k-distance did not settle every point")
-    return done.select("id", F.col(f"{GROUP}.athlete").alias("athlete"), "k_distance")
+    checkpoint_dir(points.sparkSession)
+    blocks = in_blocks(points, dims, width).checkpoint(eager=True)
+
+    def nearest(x: Block, y: Block) -> dict:
+        apart = squared_distances(x.points, y.points)
+        best = np.sort(np.partition(apart, k - 1, axis=1)[:, :k] if apart.shape[1] > k else apart, axis=1)
+        if x is y:
+            return {"block": [x.row["block"]] * len(x.ids), "id": x.ids, "near": list(best)}
+        # Only distances below the point's bound can count.
+        bound = np.array(x.row["bounds"])
+        better = [row[row < b] for row, b in zip(best, bound, strict=True)]
+        some = [i for i, row in enumerate(better) if len(row)]
+        return {"block": [x.row["block"]] * len(some), "id": x.ids[some], "near": [better[i] for i in some]}
+
+    schema = {"block": "long", "id": "long", "near": "array<double>"}
+    own = compare(blocks.select(GROUP, F.col("block").alias("a"), F.col("block").alias("b")), blocks, nearest, schema).checkpoint(eager=True)
+    bound = F.when(F.size("near") >= k, F.element_at("near", -1)).otherwise(float("inf"))
+    bounds = own.groupBy(GROUP, "block").agg(F.map_from_entries(F.collect_list(F.struct("id", bound))).alias("_by_id"), F.sqrt(F.max(bound)).alias("reach"))
+    bounded = blocks.join(bounds, [GROUP, "block"]).withColumn("bounds", F.transform("ids", lambda i: F.col("_by_id")[i])).drop("_by_id")
+    others = compare(meetings(bounded, F.col("x.reach"), both_ways=True), bounded, nearest, schema)
+    merged = own.unionByName(others).groupBy("id", GROUP).agg(F.array_sort(F.flatten(F.collect_list("near"))).alias("near"))
+    return merged.where(F.size("near") >= k).select("id", f"{GROUP}.athlete", F.sqrt(F.col("near")[k - 1]).alias("k_distance"))
 
 
 def k_distance_ranks(distances: DataFrame) -> DataFrame:
@@ -251,33 +279,52 @@ def _components(edges: DataFrame, nodes: DataFrame, max_iter: int = 1000) -> Dat
 
 def dbscan(points: DataFrame, eps: float, min_samples: int, dims: list[int]) -> DataFrame:
     """Density clusters per athlete: ``(id, athlete, cluster)``, noise as -1."""
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    pairs = radius_pairs(points, eps, dims).checkpoint(eager=True)
-    degree = pairs.groupBy("id", GROUP).agg(F.count(F.lit(1)).alias("_deg"))
-    cores = degree.where(F.col("_deg") >= min_samples).select("id", GROUP)
-    core_ids = cores.select(F.col("id").alias("_c"))
-    core_edges = (
-        pairs.join(core_ids.withColumnRenamed("_c", "id"), "id", "left_semi")
-        .join(core_ids.withColumnRenamed("_c", "other"), "other", "left_semi")
-        .where(F.col("id") != F.col("other"))
-        .select("id", "other")
-    )
-    comps = _components(core_edges, cores.select("id"))
-    roots = comps.join(cores, "id").groupBy(GROUP, "comp").agg(F.min("id").alias("_root"))
-    numbered = ordered_scan(
-        roots.select(F.col(f"{GROUP}.athlete").alias("athlete"), GROUP, "comp", "_root"),
-        ["athlete"],
-        [F.col("_root").asc()],
-        rank="_n",
-    ).select("comp", (F.col("_n") - 1).cast("int").alias("cluster"))
-    core_labels = comps.join(numbered, "comp").select("id", "cluster")
-    border = (
-        pairs.join(core_labels.withColumnRenamed("id", "other").withColumnRenamed("cluster", "_nc"), "other")
-        .groupBy("id")
-        .agg(F.min("_nc").alias("_border"))
-    )
-    everyone = _group_key(points.select("id", "athlete"))
+    checkpoint_dir(points.sparkSession)
+    blocks = in_blocks(points, dims, eps).checkpoint(eager=True)
+    pairs = meetings(blocks, F.lit(float(eps))).checkpoint(eager=True)
+
+    def near(x: Block, y: Block) -> np.ndarray:
+        return np.sqrt(squared_distances(x.points, y.points)) <= eps
+
+    def count(x: Block, y: Block) -> dict:
+        both = near(x, y)
+        sides = [(x, both.sum(axis=1))] + ([] if x is y else [(y, both.sum(axis=0))])
+        return {
+            "block": np.concatenate([np.full(len(n), b.row["block"]) for b, n in sides]),
+            "at": np.concatenate([np.arange(len(n)) for _, n in sides]), "n": np.concatenate([n for _, n in sides]),
+        }
+
+    counts = compare(pairs, blocks, count, {"block": "long", "at": "long", "n": "long"}).groupBy(GROUP, "block", "at").agg(F.sum("n").alias("n"))
+    cores = counts.where(F.col("n") >= min_samples).groupBy(GROUP, "block").agg(F.collect_list("at").alias("cores"))
+    blocks = blocks.join(cores, [GROUP, "block"], "left").checkpoint(eager=True)
+
+    def join(x: Block, y: Block) -> dict:
+        """Links that hold the cores of both blocks together, and one to each such group around a border point."""
+        both = near(x, y)
+        core = []
+        for b in (x, y):
+            core.append(np.zeros(len(b.ids), bool))
+            core[-1][np.array(b.row["cores"] or [], int)] = True
+        i, j = np.nonzero(both & core[0][:, None] & core[1])
+        own = [b.ids[c] for b, c in zip((x, y), core, strict=True)]
+        nodes, least = held_together(np.concatenate([x.ids[i], *own]), np.concatenate([y.ids[j], *own]))
+        ids, others, border = [nodes], [least], [np.zeros(len(nodes), bool)]
+        for b, other, seen, mine, theirs in ((x, y, both, core[0], core[1]), (y, x, both.T, core[1], core[0])):
+            i, j = np.nonzero(seen & ~mine[:, None] & theirs)
+            if len(i):
+                links = np.unique(np.stack([b.ids[i], least[np.searchsorted(nodes, other.ids[j])]]), axis=1)
+                ids, others, border = [*ids, links[0]], [*others, links[1]], [*border, np.ones(links.shape[1], bool)]
+        return {"id": np.concatenate(ids), "other": np.concatenate(others), "border": np.concatenate(border)}
+
+    links = compare(pairs, blocks, join, {"id": "long", "other": "long", "border": "boolean"}).checkpoint(eager=True)
+    held = links.where("NOT border")
+    edges = held.where("id != other").select("id", "other")
+    comps = _components(edges.union(edges.select("other", "id")).distinct().checkpoint(eager=True), held.select("id").distinct())
+    everyone = points.select("id", "athlete")
+    roots = comps.where("id = comp").join(everyone, "id")
+    numbered = ordered_scan(roots, ["athlete"], [F.col("comp").asc()], rank="_n").select("comp", (F.col("_n") - 1).cast("int").alias("cluster"))
+    core_labels = comps.join(numbered, "comp").select("id", "cluster").checkpoint(eager=True)
+    border = links.where("border").join(core_labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("cluster").alias("_border"))
     return (
         everyone.join(core_labels, "id", "left")
         .join(border, "id", "left")

@@ -18,7 +18,7 @@ SEED = 42
 NEIGHBOURS = 10
 EPS = 2.0
 MIN_SAMPLES = 5
-# Coordinates the neighbour searches place on their grid: the z-scores of
+# Coordinates by whose grid the neighbour searches sort the points: the z-scores of
 # distance, moving time and maximum speed, the last ten entries being the
 # numeric features.
 GRID_DIMS = [-10, -9, -8]
@@ -36,6 +36,22 @@ def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     return cl.inertia(labels).select("athlete", "k", "inertia", "points")
 
 
+def cluster_count_choice(spark: SparkSession, root: str) -> DataFrame:
+    """K-means for k = 1..14 per athlete, or up to its distinct vectors, with the elbow as the chosen k."""
+    labels, centres = cl.kmeans(vectors(spark, root).where(F.col("athlete").isNotNull()), ELBOW_KS, seed=SEED)
+    packed = centres.groupBy("athlete", "k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("c"))
+    return cl.elbow(cl.inertia(labels)).join(packed, ["athlete", "k"]).select(
+        "athlete", "k", "inertia", F.col("c.centre").alias("centres"), "chosen"
+    )
+
+
+def elbow_labels(points: DataFrame) -> DataFrame:
+    """K-means labels of every athlete's sessions, with as many clusters as its elbow shows."""
+    labels, _ = cl.kmeans(points, ELBOW_KS, seed=SEED)
+    chosen = cl.elbow(cl.inertia(labels)).where("chosen").select(F.struct("athlete").alias("_g"), "k")
+    return labels.withColumn("_g", F.struct("athlete")).join(chosen, ["_g", "k"], "left_semi").select("id", "athlete", "cluster")
+
+
 def kmeans_labels(points: DataFrame, k: int = CLUSTERS) -> DataFrame:
     labels, _ = cl.kmeans(points, [k], seed=SEED)
     return labels.select("id", "athlete", "cluster")
@@ -81,9 +97,9 @@ def cluster_size(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("id", "athlete", "cluster", "cluster_size")
 
 
-def compare_labels(points: DataFrame, sessions: DataFrame) -> DataFrame:
-    """k-means and density labels beside the stored session type, for sessions labelled by both."""
-    km = kmeans_labels(points).select("id", F.col("cluster").alias("kmeans_cluster"))
+def compare_labels(points: DataFrame, sessions: DataFrame, labels: DataFrame) -> DataFrame:
+    """k-means ``labels`` and density labels beside the stored session type, for sessions labelled by both."""
+    km = labels.select("id", F.col("cluster").alias("kmeans_cluster"))
     db = dbscan_labels(points).select("id", "athlete", F.col("cluster").alias("dbscan_cluster"))
     return (
         db.join(km, "id")
@@ -95,15 +111,16 @@ def compare_labels(points: DataFrame, sessions: DataFrame) -> DataFrame:
 def cluster_comparison(spark: SparkSession, root: str) -> DataFrame:
     """k-means and density labels beside the session type."""
     sessions = acts.with_labels(acts.load_activities(spark, root, ["name"]))
-    return compare_labels(vectors(spark, root), sessions)
+    points = vectors(spark, root)
+    return compare_labels(points, sessions, kmeans_labels(points))
 
 
 def session_clustering(spark: SparkSession, root: str) -> DataFrame:
-    """The clustering job: repairs from the fixes table, features, k-means and DBSCAN, labels compared."""
+    """The clustering job: repairs from the fixes table, features, k-means with the k of each athlete's elbow and DBSCAN, labels compared."""
     checkpoint_dir(spark)
     fixes = read_table(spark, root, "activity_fixes")
     activities = acts.load_activities(spark, root, ["athlete", "name", *NUMERIC, "type", "workout_type"])
     repaired = apply_patches(apply_deletions(activities, fixes), fixes)
     sessions = clustering_set(repaired).checkpoint(eager=True)
     points = feature_vectors(sessions).checkpoint(eager=True)
-    return compare_labels(points, sessions)
+    return compare_labels(points, sessions, elbow_labels(points))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.operators import clustering as cl
+from stridelake.operators import neighbours
 from stridelake.queries import clustering, features
 
 from .oracle import data_dir
@@ -128,3 +129,82 @@ def test_kmeans_raises_while_centres_still_move(spark):
     with pytest.raises(RuntimeError, match="did not settle"):
         cl.kmeans(points, [2], max_iter=1)
     assert cl.kmeans(points, [2])[0].groupBy("cluster").count().where("count = 2").count() == 2
+
+
+@pytest.fixture(scope="module")
+def spread(spark):
+    """A large made-up athlete among small ones: loose groups, equal points and outliers."""
+    rng = np.random.default_rng(9)
+    points = np.concatenate([rng.normal(c, 0.5, (90, 3)) for c in (0, 3, 6)] + [np.zeros((40, 3)), rng.normal(0, 20, (30, 3))])
+    rows = [(i, 7, p.tolist()) for i, p in enumerate(rng.permutation(points))]
+    rows += [(1000 + i, None if i % 2 else 8, [float(i % 5), 1.0, 0.0]) for i in range(24)]
+    frame = spark.createDataFrame(rows, "id long, athlete long, features array<double>").checkpoint()
+    groups = {}
+    for i, athlete, p in rows:
+        ids, x = groups.setdefault(athlete, ([], []))
+        ids.append(i)
+        x.append(p)
+    return frame, {a: (ids, np.array(x)) for a, (ids, x) in groups.items()}
+
+
+def test_many_blocks_give_the_same_neighbours(spread, monkeypatch):
+    monkeypatch.setattr(neighbours, "POINTS", 20)
+    frame, groups = spread
+    got = {r.id: r.k_distance for r in cl.k_distance(frame, 10, [0, -1]).collect()}
+    expected = {i: d for ids, x in groups.values() for i, d in zip(ids, np.sort(distances(x), axis=1)[:, 9])}
+    assert got.keys() == expected.keys() and all(abs(got[i] - expected[i]) < 1e-9 for i in got)
+    labels = {r.id: r.cluster for r in cl.dbscan(frame, 0.6, 5, [0, -1]).collect()}
+    assert labels == {i: c for ids, x in groups.values() for i, c in brute_dbscan(ids, x, 0.6, 5).items()}
+    blocks = neighbours.in_blocks(frame, [0, -1], 0.6)
+    near = neighbours.meetings(blocks, F.lit(0.6)).count()
+    assert near < 0.6 * neighbours.meetings(blocks, F.lit(1e9)).count()
+
+
+def check_fit(groups, labels, centres, ks):
+    """Every athlete's labels are those of the nearest centre, and every centre is the mean of its members."""
+    members, middle = {}, {}
+    for r in labels.collect():
+        members.setdefault((r.athlete, r.k), {})[r.id] = r.cluster
+    for r in centres.collect():
+        middle.setdefault((r.athlete, r.k), {})[r.cluster] = r.centre
+    assert members.keys() == {(a, k) for a, (_, x) in groups.items() for k in ks if k <= len(np.unique(x, axis=0))} == middle.keys()
+    for (athlete, k), by_id in members.items():
+        ids, x = groups[athlete]
+        c, lab = np.array([middle[athlete, k][i] for i in range(k)]), np.array([by_id[i] for i in ids])
+        assert np.allclose(c, [x[lab == i].mean(axis=0) for i in range(k)], atol=1e-9)
+        d = ((x[:, None, :] - c) ** 2).sum(-1)
+        assert np.all(d[np.arange(len(ids)), lab] <= d.min(1) * (1 + 1e-9) + 1e-12)
+
+
+def test_kmeans_of_athletes_larger_than_a_task(spread, monkeypatch):
+    monkeypatch.setattr(cl, "TASK_POINTS", 100)
+    frame, groups = spread
+    check_fit(groups, *cl.kmeans(frame, [1, 3, 6]), [1, 3, 6])
+
+
+def test_elbow_is_the_point_farthest_below_the_line(spark):
+    curves = {1: [100.0, 20.0, 10.0, 0.0], 2: [5.0], 3: [9.0, 6.0, 3.0, 0.0], None: [0.0, 0.0]}
+    rows = [(a, k, x) for a, c in curves.items() for k, x in enumerate(c, 1)]
+    chosen = cl.elbow(spark.createDataFrame(rows, "athlete long, k int, inertia double")).where("chosen").collect()
+    assert {(r.athlete, r.k) for r in chosen} == {(1, 2), (2, 1), (3, 1), (None, 1)} and len(chosen) == 4
+
+
+def test_choice_of_k_and_the_summaries_of_clusters(spark, vectors, groups):
+    root = data_dir("sf0.01")
+    choice = clustering.cluster_count_choice(spark, root).toPandas()
+    assert set(choice.athlete) == {a for a in groups if a != -1} and (choice.groupby("athlete").chosen.sum() == 1).all()
+    for r in choice.itertuples():
+        ids, x = groups[r.athlete]
+        d = ((x[:, None, :] - np.array([list(c) for c in r.centres])) ** 2).sum(-1).min(1).sum()
+        assert len(r.centres) == r.k and r.inertia == pytest.approx(d, rel=1e-9, abs=1e-9)
+    labels = clustering.dbscan(spark, root).toPandas().fillna({"athlete": -1})
+    sizes = labels.groupby(["athlete", "cluster"]).size()
+    size = clustering.cluster_size(spark, root).toPandas().fillna({"athlete": -1})
+    assert len(size) == len(labels) and all(sizes[r.athlete, r.cluster] == r.cluster_size for r in size.itertuples())
+    counts = clustering.cluster_counts(spark, root).toPandas().fillna({"athlete": -1})
+    assert {(r.athlete, r.cluster): r.activities for r in counts.itertuples()} == sizes.to_dict()
+    assert (counts.with_heartrate <= counts.activities).all() and counts.with_heartrate.sum() > 0
+    both = clustering.cluster_comparison(spark, root).toPandas()
+    assert both.set_index("id").dbscan_cluster.to_dict().items() <= labels.set_index("id").cluster.to_dict().items()
+    job = clustering.session_clustering(spark, root).toPandas()
+    assert len(job) > len(both) and job.kmeans_cluster.notna().all()
