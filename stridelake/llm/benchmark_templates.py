@@ -25,6 +25,8 @@ LITERAL = 4
 SLACK = 8
 #: A verbatim run of so many words, or of half the item, is a leak whatever its share.
 RUN = 13
+#: Items of fewer words say too little to be found within a text; they leak only as a whole text.
+EVIDENCE = 4
 #: Benchmark windows, and leaking documents, that may be sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -63,7 +65,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
     hold ``RUN`` words or half of the item verbatim; ``share`` is the largest such share,
     and ``verbatim`` says that no value was changed. Items without a window of
     enough literal words leak if they stand in the document word for word, or
-    ``RUN`` words of them do. Null texts match nothing. Repeated documents or items
+    ``RUN`` words of them do; items of fewer than ``EVIDENCE`` words only as a whole text. Null texts match nothing. Repeated documents or items
     give one row. Columns other than ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
     plain = _plain(F.col("text"))
@@ -105,9 +107,12 @@ def _word_for_word(documents: DataFrame, items: DataFrame) -> DataFrame:
     words = F.split(F.lower(_plain(F.col("text"), names=False)), " ")
     items = items.select("item_id", words.alias("words")).where(F.col("words")[0] != "").withColumn("size", F.least(F.lit(RUN), F.size("words")))
     items = materialise(items, "benchmark-words")
+    tiny = sendable(items.where(F.size("words") < EVIDENCE).select("item_id", F.array_join("words", " ").alias("all")), BROADCAST_ROWS)
+    items = items.where(F.size("words") >= EVIDENCE)
+    whole = documents.select("doc_id", F.array_join(words, " ").alias("all")).join(tiny, "all").select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("verbatim"))
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     if not sizes:
-        return documents.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("verbatim"))
+        return whole
 
     def runs(some: list[int]) -> Column:
         """Windows of every size; a size is part of its windows' hashes."""
@@ -118,7 +123,7 @@ def _word_for_word(documents: DataFrame, items: DataFrame) -> DataFrame:
     counts = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
     found = documents.select("doc_id", words.alias("words")).select("doc_id", runs(sizes).alias("w")).select("doc_id", "w.window")
     hits = found.join(sendable(known, BROADCAST_ROWS), "window").groupBy("doc_id", "item_id").agg(F.countDistinct("item_place").alias("hits"))
-    return hits.join(counts, "item_id").select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("share"), F.lit(True).alias("verbatim"))
+    return whole.unionByName(hits.join(counts, "item_id").select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("share"), F.lit(True).alias("verbatim")))
 
 
 def _consistent(hits: DataFrame, documents: DataFrame, items: DataFrame, min_share: float) -> DataFrame:

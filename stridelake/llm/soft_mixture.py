@@ -22,6 +22,10 @@ from .words import LETTERS, Words, text_groups
 
 #: Room above the least total that uses every wanted document, as posteriors are never quite 0 or 1.
 HEADROOM = 1.05
+#: Weight of keeping rates near 1 against meeting the targets. With less, clean documents go because they look a little toxic.
+EASE = 0.03
+#: Largest miss, relative to all wanted tokens, that ends the steps.
+PRECISION = 1e-6
 #: Labelled documents to learn from, and the distinct words that each of them sends to the driver.
 SAMPLE = 20_000
 SAMPLE_WORDS = 1_000
@@ -174,48 +178,64 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, sample: int = S
     return documents.select(*kept, judge("text").alias("_judged")).select(*kept, "_judged.*"), domains
 
 
-def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3) -> DataFrame:
+def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float], ease: float = EASE) -> DataFrame:
     """``rows`` (``tokens``, ``posteriors``) with ``rate``: how often to use each document.
 
     ``weights`` are the wanted shares of all tokens; a domain left out gets none.
     The total is the least one that uses every wanted document, so wanted
     domains are repeated where they fall short, and only unwanted ones shrink.
-    Without any wanted domain every document is used once. Steps end when no total moves by more than ``tolerance`` of all tokens.
-    ``rows`` is read once for each step, so it should be a stored table.
+    Without any wanted domain every document is used once.
+
+    The rates minimise the squared misses of the domains' totals, each relative to the domain's size, plus
+    ``ease`` times the squared distance of the rates from 1, by projected gradient: gradient
+    steps add up to one number for each domain, and a document's rate is what they
+    make of 1, or 0 where that is negative. Steps are scaled by the curvature, so about ten are
+    enough. ``rows`` is read once for each, so it should be a stored table.
     """
     unknown = set(weights) - set(domains)
     if unknown:
         raise ValueError(f"no labelled documents for {sorted(unknown)}")
     if not sum(weights.values()):
         return rows.withColumn("rate", F.lit(1.0))
-    steps: list[list[float]] = []
-
-    def rate() -> Column:
-        """Every step so far, applied to a first rate of 1."""
-        if not steps:
-            return F.lit(1.0)
-        taken = F.array(*[F.array(*[F.lit(x) for x in step]) for step in steps])
-
-        def move(before: Column, step: Column) -> Column:
-            change = sum((step[k] * F.col("posteriors")[k] for k in range(len(domains))), F.lit(0.0))
-            return F.greatest(F.lit(0.0), before - change)
-
-        return F.aggregate(taken, F.lit(1.0), move)
-
-    def totals() -> list[float]:
-        used = F.col("tokens") * F.col("_rate")
-        sums = [F.sum(used * F.col("posteriors")[k]) for k in range(len(domains))]
-        return [x or 0.0 for x in rows.withColumn("_rate", rate()).agg(*sums).first()]
-
-    start = now = totals()
-    shares = [weights.get(d, 0.0) / sum(weights.values()) for d in domains]
-    whole = HEADROOM * max((n / s for n, s in zip(start, shares, strict=True) if s), default=0.0)
-    while any(now):
-        steps.append([(n - s * whole) / max(first, 1.0) for n, s, first in zip(now, shares, start, strict=True)])
-        before, now = now, totals()
-        if max(abs(a - b) for a, b in zip(before, now, strict=True)) <= tolerance * whole:
+    n = len(domains)
+    shares = np.array([weights.get(d, 0.0) for d in domains]) / sum(weights.values())
+
+    def rate(pull: np.ndarray) -> Column:
+        moved = sum((F.lit(float(p)) * F.col("posteriors")[k] for k, p in enumerate(pull)), F.lit(0.0))
+        return F.greatest(F.lit(0.0), 1 - moved)
+
+    def measured(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the squared rates, the domains' totals, and how these answer to a further pull."""
+        used, p = F.col("tokens") * F.col("_rate"), [F.col("posteriors")[k] for k in range(n)]
+        active = F.when(F.col("_rate") > 0, F.col("tokens"))
+        sums = [F.sum(used * F.col("_rate")) / 2, *[F.sum(used * p[k]) for k in range(n)], *[F.sum(active * p[j] * p[k]) for j in range(n) for k in range(n)]]
+        found = np.array([x or 0.0 for x in rows.withColumn("_rate", rate(pull)).agg(*sums).first()])
+        return found[0], found[1 : n + 1], found[n + 1 :].reshape(n, n)
+
+    pull = np.zeros(n)
+    half, start, answer = measured(pull)
+    if not start.any():
+        return rows.withColumn("rate", F.lit(1.0))
+    wanted = shares * HEADROOM * max(total / share for total, share in zip(start, shares, strict=True) if share)
+    size = np.maximum(start, 1.0)
+
+    def height(half: float, pull: np.ndarray) -> float:
+        """What the steps descend: it is lowest where the rates are best."""
+        return half + pull @ wanted + ease / 2 * (size * pull) @ pull
+
+    totals = start
+    while np.abs(miss := totals - wanted - ease * size * pull).max() > PRECISION * wanted.sum():
+        step = np.linalg.solve(answer + ease * np.diag(size), miss)
+        before = height(half, pull)
+        while True:
+            half, totals, answer = measured(pull + step)
+            if height(half, pull + step) <= before - 1e-4 * (miss @ step) or np.abs(step).max() <= 1e-9 * (1 + np.abs(pull).max()):
+                break
+            step = step / 2
+        pull = pull + step
+        if np.abs(step).max() <= 1e-9 * (1 + np.abs(pull).max()):
             break
-    return rows.withColumn("rate", rate())
+    return rows.withColumn("rate", rate(pull))
 
 
 def copies(rate: Column, *key: str) -> Column:

@@ -123,3 +123,9 @@ def test_new_values_of_other_lengths_and_short_items(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert got == {(0, 0): False, (1, 0): False, (2, 4): False, (3, 1): True, (4, 2): True, (5, 3): True, (7, 0): False}
+
+
+def test_tiny_items_leak_only_as_a_whole_text(spark):
+    documents = spark.createDataFrame([(1, "The end of 12 days"), (2, "the!"), (3, "12"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The"), (2, "12"), (3, "end of"), (4, "")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents, items).collect()} == {(2, 1), (3, 2)}

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from stridelake.llm.hash_shards import shard_documents
 from stridelake.llm.language_crf import fit_languages, label_languages
 from stridelake.llm.neighbours import with_next
 from stridelake.llm.personal_data import find_personal_data, strict_spans
-from stridelake.llm.soft_mixture import domain_posteriors, fit_rates
+from stridelake.llm.soft_mixture import HEADROOM, domain_posteriors, fit_rates
 from stridelake.llm.version_sketch import fingerprint, likeness, part_digests
 
 from .conftest import prose
@@ -114,3 +115,19 @@ def test_a_filter_on_the_language_labels_each_text_once(odd):
 def test_mixture_without_wanted_domains_uses_every_document_once(spark):
     rows = spark.createDataFrame([(1, 5.0, [1.0])], "doc_id long, tokens double, posteriors array<double>")
     assert fit_rates(rows, ["toxic"], {}).first()["rate"] == 1.0
+
+
+def test_rates_are_the_least_squares_solution(spark):
+    rng = np.random.default_rng(3)
+    posteriors, tokens = rng.dirichlet([0.5, 0.7, 0.2], 300), rng.integers(1, 500, 300).astype(float)
+    rows = spark.createDataFrame([(t, p.tolist()) for t, p in zip(tokens.tolist(), posteriors, strict=True)], "tokens double, posteriors array<double>")
+    found = np.array([r["rate"] for r in fit_rates(rows, ["good", "plain", "toxic"], {"good": 0.85, "plain": 0.15}, ease=0.01).collect()])
+    # The same problem by many plain steps.
+    start = tokens @ posteriors
+    wanted = np.array([0.85, 0.15, 0]) * HEADROOM * max(start[0] / 0.85, start[1] / 0.15)
+    rate = np.ones(300)
+    for _ in range(50_000):
+        rate = np.maximum(0, rate - 0.9 * (posteriors @ ((rate * tokens @ posteriors - wanted) / start) + 0.01 * (rate - 1)))
+    assert np.abs(found - rate).max() < 1e-3
+    shares = found * tokens @ posteriors / (found * tokens).sum()
+    assert abs(shares[0] - 0.85) < 0.05 and shares[2] < 0.03
