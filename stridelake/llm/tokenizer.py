@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 
 #: Characters encoded in one library call; bounds the encodings held at once.
 CALL_CHARS = 200_000
-#: Words remembered by a worker, about 250 MB; the memory starts anew when full.
+#: Words and parts of words remembered by a worker, about 250 MB; the memory starts anew when full.
 MEMORY_WORDS = 1_200_000
 
 #: A word of Latin letters, with the white space before it and a mark after it.
@@ -123,7 +123,7 @@ class _Words:
         whole = [bool(SPACING.search(t)) or any(s in t for s in self.special) for t in texts]
         cut = [[t] if w else t.replace("\n", " \n").split(" ") for t, w in zip(texts, whole, strict=True)]
         heads = self._library_ids([words[0] for words in cut])
-        if len(self.words) > MEMORY_WORDS:
+        if len(self.words) + len(self.parts) > MEMORY_WORDS:
             self.words.clear()
             self.parts.clear()
         known = self.words.__getitem__

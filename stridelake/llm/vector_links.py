@@ -27,6 +27,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.neighbours import held_together
 from stridelake.operators.ordered import ordered_scan
 
 from .near_duplicates import components
@@ -120,24 +121,6 @@ def _near_intervals(intervals: DataFrame, count: int, directions: int, epsilon:
     return pairs
 
 
-def _held_together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each end of the links ``a`` to ``b`` with the smallest end that it is connected to."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    one, other = np.split(ends, 2)
-    label = np.arange(len(nodes))
-    while True:
-        least = np.minimum(label[one], label[other])
-        new = label.copy()
-        np.minimum.at(new, label[one], least)
-        np.minimum.at(new, label[other], least)
-        np.minimum.at(new, one, least)
-        np.minimum.at(new, other, least)
-        new = new[new]
-        if np.array_equal(new, label):
-            return nodes, nodes[label]
-        label = new
-
-
 class _Join:
     """The links between two intervals, or within one."""
 
@@ -178,7 +161,7 @@ class _Join:
         if len(i):
             self.links[0][x] += np.bincount(i, self.weights[-1][y][j], x.stop - x.start).astype(np.int64)
             self.links[-1][y] += np.bincount(j, self.weights[0][x][i], y.stop - y.start).astype(np.int64)
-            self.ends.append(_held_together(self.ids[0][x][i], self.ids[-1][y][j]))
+            self.ends.append(held_together(self.ids[0][x][i], self.ids[-1][y][j]))
 
 
 def _halves(part: slice) -> list[slice]:
@@ -199,7 +182,7 @@ def _links(axes: np.ndarray, cosine: float):
         ids, links = np.concatenate(task.ids), np.concatenate(task.links)
         ids, links = ids[links > 0], links[links > 0]
         if task.ends:
-            nodes, least = _held_together(*(np.concatenate([e[side] for e in task.ends]) for side in (0, 1)))
+            nodes, least = held_together(*(np.concatenate([e[side] for e in task.ends]) for side in (0, 1)))
             other = least[np.searchsorted(nodes, ids)]
         else:
             other = ids

@@ -19,7 +19,7 @@ SPACED[[9, 10, 11, 12, 13, 32]] = 0
 LETTERS = np.where((np.arange(256) >= 128) | np.isin(_LOWER, np.arange(97, 123)), _LOWER, 0).astype(np.uint8)
 
 #: Characters of text turned into words at once within a task.
-TOGETHER_CHARS = 4_000_000
+TOGETHER_CHARS = 1_000_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
