@@ -43,7 +43,7 @@ BLOCK = 1_000
 #: Ids up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Bytes of text turned into shingles at once within a task.
-TOGETHER_BYTES = 4_000_000
+TOGETHER_BYTES = 1_000_000
 
 PROFILE = "doc_id long, n_shingles long, key1 long, key2 long, runs array<long>, bits binary"
 
