@@ -26,9 +26,11 @@ CHANCE_DOCUMENTS = 3
 SECTIONS = 3
 MIN_SECTIONED = 9
 
-#: Leading words that choose a leaf; each line is in one leaf for either depth.
-DEPTHS = (2, 3)
-#: Prose that begins alike goes on at any length. A leaf must hold this share of all lines with its leading words.
+#: Leading words that choose a leaf; each line is in one leaf for every depth that it exceeds.
+DEPTHS = (2, 3, 5)
+#: Prose seldom begins with this many equal words; leaves of this depth need no other evidence.
+TELLING_DEPTH = 5
+#: Prose that begins with fewer equal words goes on at any length. A leaf must hold this share of all lines with its leading words.
 SAME_LENGTH = 0.25
 #: A place keeps its words if one word has more than this share of the leaf's different lines, or all of them.
 AGREED = 0.5
@@ -59,18 +61,19 @@ def _parsed(documents: DataFrame) -> DataFrame:
         return F.xxhash64(n, F.slice("words", 1, LEADING), F.lit(section), *kept)
 
     sectioned = F.when(n >= MIN_SECTIONED, F.array(*[without(k) for k in range(SECTIONS)])).otherwise(F.array().cast("array<long>"))
-    heads = F.array(*[F.xxhash64(F.lit(depth), F.slice("words", 1, depth)) for depth in DEPTHS])
+    heads = F.array_compact(F.array(*[F.when(n > depth, F.struct(F.lit(depth).alias("depth"), F.xxhash64(F.lit(depth), F.slice("words", 1, depth)).alias("head"))) for depth in DEPTHS]))
     return lines.select("doc_id", "line", "text", n.alias("n"), F.xxhash64("words").alias("exact"), sectioned.alias("sectioned"), heads.alias("heads"))
 
 
 def _varied(lines: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` and ``template`` of lines that agree with others of their leaf in most places."""
-    placed = lines.where(F.col("n") > min(DEPTHS)).select("n", "exact", F.explode("heads").alias("head"))
-    leaves = placed.groupBy("head", "n", "exact").count().groupBy("head", "n").agg(F.count("*").alias("kinds"), F.sum("count").alias("uses"))
+    placed = lines.select("n", "exact", F.inline("heads"))
+    leaves = placed.groupBy("head", "n", "exact", "depth").count().groupBy("head", "n").agg(F.count("*").alias("kinds"), F.sum("count").alias("uses"), F.first("depth").alias("depth"))
     begun = F.sum("uses").over(Window.partitionBy("head"))
-    leaves = leaves.withColumn("begun", begun).where((F.col("kinds") > 1) & (F.col("uses") >= CHANCE_DOCUMENTS) & (F.col("uses") >= SAME_LENGTH * F.col("begun")))
+    boilerplate = (F.col("depth") >= TELLING_DEPTH) | (F.col("uses") >= SAME_LENGTH * F.col("begun"))
+    leaves = leaves.withColumn("begun", begun).where((F.col("kinds") > 1) & (F.col("uses") >= CHANCE_DOCUMENTS) & boilerplate)
     leaves = sendable(materialise(leaves.select("head", "n", "kinds"), "line-leaves"), BROADCAST_ROWS)
-    inside = lines.select("doc_id", "line", "text", "n", "exact", F.explode("heads").alias("head")).join(leaves, ["head", "n"])
+    inside = lines.select("doc_id", "line", "text", "n", "exact", F.explode("heads.head").alias("head")).join(leaves, ["head", "n"])
     inside = materialise(inside, "leaf-lines")
 
     kinds = inside.groupBy("head", "n", "exact").agg(F.first("text").alias("text"), F.first("kinds").alias("kinds"))
@@ -103,26 +106,32 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """
     kept = [c for c in documents.columns if c not in ("text", "n_recurring", "n_dropped")]
     parsed = materialise(_parsed(documents), "lines")
-    sure = parsed.where(F.col("n") >= SURE_WORDS).select("doc_id", "line", F.explode(F.concat(F.array("exact"), "sectioned")).alias("template"))
+    whole = parsed.where(F.col("n") >= SURE_WORDS).select("doc_id", "line", F.col("exact").alias("template"), F.lit(False).alias("alike"))
+    sectioned = parsed.select("doc_id", "line", F.explode("sectioned").alias("template"), F.lit(True).alias("alike"))
+    lines = whole.unionByName(sectioned)
+    shared = lines.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last").drop("last")
+    found = materialise(lines.join(materialise(shared, "shared-templates"), "template"), "shared-lines")
+
     short = parsed.where(F.col("n") < SURE_WORDS).select("doc_id", "line", F.col("exact").alias("template"))
-    unsure = materialise(short.unionByName(_varied(parsed)), "unsure-templates")
-    lines = sure.unionByName(unsure)
-    shared = sure.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+    unsure = found.where("alike").select("doc_id", "line", "template").unionByName(short).unionByName(_varied(parsed))
+    unsure = materialise(unsure, "unsure-templates")
     common = unsure.select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("documents"))
-    common = common.where(F.col("documents") >= CHANCE_DOCUMENTS)
-    recurring = materialise(shared.select("template", "keeper").unionByName(common.select("template", "keeper")), "recurring-templates")
+    common = common.where(F.col("documents") >= CHANCE_DOCUMENTS).select("template", "keeper")
+    recurring = found.where(~F.col("alike")).select("doc_id", "line", "keeper").unionByName(unsure.join(common, "template").select("doc_id", "line", "keeper"))
     marked = (
-        lines.join(recurring, "template")
-        .groupBy("doc_id", "line")
+        recurring.groupBy("doc_id", "line")
         .agg(F.max(F.col("doc_id") > F.col("keeper")).alias("dropped"))
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.count("*").alias("_recurring"), F.collect_set(F.when(F.col("dropped"), F.col("line"))).alias("_dropped"))
     )
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
+    # Split below the join: within the lambda, the text would be split again for every line.
+    split = documents.select(*kept, F.split("text", "\n").alias("_lines")).join(marked, F.col("doc_id") == F.col("_doc"), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
+    rest = F.transform(places, lambda place: F.get("_lines", place))
     none = F.lit(0).cast("long")
-    return documents.join(marked, F.col("doc_id") == F.col("_doc"), "left").select(
+    return split.select(
         *kept,
-        F.when(F.size("_dropped") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text"),
+        F.array_join(F.when(F.size("_dropped") > 0, rest).otherwise(F.col("_lines")), "\n").alias("text"),
         F.coalesce("_recurring", none).alias("n_recurring"),
         F.coalesce(F.size("_dropped").cast("long"), none).alias("n_dropped"),
     )

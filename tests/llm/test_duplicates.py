@@ -92,6 +92,23 @@ def test_fields_of_digits_and_of_words(spark):
     assert dropped(spark, among_prose(begun)) == []
 
 
+def test_names_of_any_length_and_lines_that_differ_in_meaning(spark):
+    names = "Anna Ben Zoe Kim Lou Max Ida Tom Eva Jan".split()
+    changed = [f"{prose(i, 12)}\nThis page was last changed by {' '.join(names[i % 6 : i % 6 + 1 + i % 5])}" for i in range(30)]
+    assert dropped(spark, changed) == list(range(5, 30))  # one line of each of the five lengths stays
+    said = "The man from the old town was clearly {} guilty today"
+    assert dropped(spark, [f"{prose(i, 12)}\n{said.format(word)}" for i, word in enumerate(["not", "found"])]) == []
+
+
+def test_many_recurring_lines_leave_the_others_in_order(spark):
+    page = [f"{prose(i, 6)} end" for i in range(3_000)]
+    own = [f"{prose(9_000 + i, 7)} own" for i in range(50)]
+    mixed = [line for i, line in enumerate(page) for line in ([own[i // 60], "", line] if i % 60 == 0 else [line])]
+    rows = spark.createDataFrame([(1, "\n".join(page)), (2, "\n".join(mixed))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(rows).collect()}
+    assert got == {1: "\n".join(page), 2: "\n".join(x for line in own for x in (line, ""))}
+
+
 def test_reparameterised_questions_are_found(spark, odd, empty):
     item = "Anna walks 12 km to school with her brother and then 5 km back. How far does Anna walk in all?"
     texts = {
