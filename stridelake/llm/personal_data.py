@@ -3,11 +3,12 @@
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; these spans always stand. Looser patterns propose more: addresses
 written out in words, phone numbers without a country code, names after a
-title. Four labelers (a gazetteer, the span's form, the words before it and
-the marks around it) vote on every span for or against, or abstain.
-Expectation-maximisation weighs the labelers by how well they agree, without any
-labelled text, and a classifier trained on the outcome decides on the loose
-spans.
+title. Three labelers (a gazetteer, the words before the span and the marks
+around it) vote on every span for or against, or abstain. Expectation-maximisation
+weighs the labelers by how well they agree, without any labelled text: strict
+spans are known to be right, and show how votes on right ones look. A
+classifier trained on the outcome decides on the loose spans by their form and
+by the word that introduces them.
 
 Votes and forms are few-valued, so the whole corpus shrinks to one count for
 each combination; these counts are all that the driver sees.
@@ -16,7 +17,9 @@ each combination; these counts are all that the driver sees.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +37,19 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: National phone numbers, by groups of digits.
+NATIONAL = (
+    r"\(?0[0-9]{1,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}",  # area code with a leading zero
+    r"0[1-9](?:[ .-][0-9]{2}){4}",  # pairs
+    r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",  # three, three and four
+    r"[6-9][0-9]{2}(?:(?:[ .-][0-9]{3}){2}|(?:[ .-][0-9]{2}){3})",  # nine digits
+)
 #: Loose spans; every repeat is bounded, so long texts cost no more for a character than short ones.
 LOOSE = {
-    "email": re.compile(r"\b[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,63}){1,4}"),
-    "phone": re.compile(r"(?<![\w+.,-])\(?0[0-9]{1,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![\w-]|\.[0-9])"),
+    "email": re.compile(
+        r"\b[\w.+-]{1,64}(?: ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,63}){1,4}| at [\w-]{1,63}(?: dot [\w-]{1,63}){1,4})"
+    ),
+    "phone": re.compile(rf"(?<![\w+.,/-])(?<![0-9] )(?:{'|'.join(NATIONAL)})(?![\w-]|[ .,][0-9])"),
     "name": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? [A-ZÀ-Þ][\w'-]{1,40}(?: [A-ZÀ-Þ][\w'-]{1,40})?"),
 }
 
@@ -46,12 +58,14 @@ GAZETTEER = {
     "email": re.compile(r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu|ch|at)$", re.I),
     "ip": re.compile(r"(?!0|10\.|127\.|255\.|192\.168\.)"),
     "card": re.compile(r"[3-6]"),
-    "phone": re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?0"),
+    "phone": re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[02-9]"),
     "name": re.compile(r"(?:Dr|Prof|Mrs|Mr|Ms|Herr|Frau)\b"),
 }
-#: Words before a span that speak for personal data, and those that speak against it.
-FOR = re.compile(r"\b(?:call|tel|phone|fax|mobile|mail|e-?mail|contact|write|card|visa|address|ip|dear|signed|telefon|kontakt|téléphone|teléfono|correo)\b", re.I)
-AGAINST = re.compile(r"\b(?:version|page|isbn|issn|doi|figure|table|section|chapter|line|id|no|item|order|total)\b\W*$", re.I)
+#: Words before a span that speak for personal data, and those right before it that speak against it.
+FOR = re.compile(r"\b(call|tel|phone|fax|mobile|mail|e-?mail|contact|write|reach|card|visa|address|ip|dear|signed|telefon|kontakt|téléphone|teléfono|correo)\b", re.I)
+AGAINST = re.compile(
+    r"\b(version|page|isbn|issn|doi|figure|table|section|chapter|line|id|item|order|invoice|part|model|serial|total|population)\b\W*(?:(?:no|nr|number|code|id)\b\W*)?$", re.I
+)
 CONTEXT_CHARS = 30
 
 FOUND = "array<struct<kind: string, start: long, end: long, strict: boolean, votes: string, form: string>>"
@@ -93,50 +107,58 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", *found.span()
 
 
+def _introduced(before: str) -> str:
+    """The vote of the words before a span, followed by the word that decides it."""
+    against = AGAINST.search(before)
+    if against:
+        return "-" + against[1].lower()
+    cues = FOR.findall(before)
+    return "+" + cues[-1].lower() if cues else "0"
+
+
 def _judged(text: str, kind: str, start: int, end: int, strict: bool) -> dict:
     """A span with its labelers' votes (``+``, ``-`` or ``0`` each) and its form."""
     span, before, after = text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + 1]
     known = GAZETTEER[kind]
-    listed = known.search(span) if kind == "email" else known.match(span)
-    length = min(9, (end - start) // 4)
-    marks = "".join(sorted({c for c in span if c in " -.()/"}))
+    listed = "+" if (known.search(span) if kind == "email" else known.match(span)) else "-"
+    cue = _introduced(before)
     whole = (not before or before[-1].isspace() or before[-1] in "(<\"':") and (not after or after.isspace() or after in ".,;:)>\"'")
-    votes = ("+" if listed else "-") + ("+" if strict else "0") + ("+" if FOR.search(before) else "-" if AGAINST.search(before) else "0") + ("+" if whole else "-")
-    return {"kind": kind, "start": start, "end": end, "strict": strict, "votes": votes, "form": f"{kind}|{length}|{marks}"}
+    marks = "".join(sorted({c for c in span if c in " -.()/"}))
+    groups = "" if strict or kind != "phone" else "-".join(str(len(g)) for g in re.findall("[0-9]+", span))
+    form = "|".join([kind, str(min(9, (end - start) // 4)), marks, groups, listed, cue[0], cue[1:]])
+    return {"kind": kind, "start": start, "end": end, "strict": strict, "votes": listed + cue[0] + ("+" if whole else "-"), "form": form}
 
 
 def find_spans(text: str) -> list[dict]:
     """All strict spans of a text, and the loose ones that no strict one touches."""
     spans = [_judged(text, *span, True) for span in strict_spans(text)]
     taken = sorted((s["start"], s["end"]) for s in spans)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     for kind, pattern in LOOSE.items():
         for found in pattern.finditer(text):
             a, b = found.span()
-            if not any(x < b and a < y for x, y in taken):
+            if reach[bisect_left(starts, b)] <= a:
                 spans.append(_judged(text, kind, a, b, False))
     return sorted(spans, key=lambda s: (KINDS.index(s["kind"]), s["start"]))
 
 
-def estimate(votes: list[str], kinds: list[str], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def estimate(votes: list[str], strict: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that spans with these votes are personal data, by expectation-maximisation.
 
-    Every labeler has its own rates of each vote for true and for false spans,
-    and every kind its own share of true ones; the start is the majority vote.
+    Every labeler has its own rates of votes for true and for false spans. Strict
+    spans are true throughout, and an abstention says nothing. Before the votes, a
+    loose span is as likely true as false: a share estimated along with the rates could
+    explain the same votes in many ways. The start is the majority vote.
     """
-    table = np.array([["-0+".index(v) for v in row] for row in votes])
-    kind = np.array([KINDS.index(k) for k in kinds])
-    true = 1 / (1 + np.exp(-1.5 * (table - 1).sum(axis=1)))
+    table = np.array([["-0+".index(v) - 1 for v in row] for row in votes])
+    true = np.where(strict, 1.0, 1 / (1 + np.exp(1.5 - 1.5 * table.sum(axis=1))))
     for _ in range(rounds):
-        belief = np.stack([1 - true, true])
-        weight = belief * counts
         odds = np.zeros((2, len(votes)))
-        for side in range(2):
-            share = np.bincount(kind, weight[side], len(KINDS)) + 1
-            odds[side] = np.log(share / (np.bincount(kind, counts, len(KINDS)) + 2))[kind]
-            for labeler in range(table.shape[1]):
-                rate = np.bincount(table[:, labeler], weight[side], 3) + 1
-                odds[side] += np.log(rate / rate.sum())[table[:, labeler]]
-        true = 1 / (1 + np.exp(np.clip(odds[0] - odds[1], -30, 30)))
+        for side, belief in enumerate((1 - true, true)):
+            for labeler in table.T:
+                against, favour = ((belief * counts)[labeler == v].sum() + 1 for v in (-1, 1))
+                odds[side] += np.select([labeler < 0, labeler > 0], np.log(np.array([against, favour]) / (against + favour)))
+        true = np.where(strict, 1.0, 1 / (1 + np.exp(np.clip(odds[0] - odds[1], -30, 30))))
     return true
 
 
@@ -177,7 +199,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.8) -> DataFram
     accepted: list[str] = []
     if patterns:
         counts = np.array([r["count"] for r in patterns], float)
-        true = estimate([r["votes"] for r in patterns], [r["kind"] for r in patterns], counts)
+        true = estimate([r["votes"] for r in patterns], np.array([r["strict"] for r in patterns]), counts)
         likely = classify([r["form"] for r in patterns], true, counts)
         accepted = sorted({r["form"] for r, p in zip(patterns, likely, strict=True) if p >= threshold and not r["strict"]})
     good = F.array(*[F.lit(form) for form in accepted]).cast("array<string>")

@@ -61,6 +61,19 @@ def test_personal_data_of_odd_rows(spark, odd, odd_rows, empty):
     assert [(s["kind"], s["start"], s["end"]) for s in found] == [("email", 9, 31)]
 
 
+def test_context_decides_on_loose_spans(spark):
+    # Invented numbers and addresses.
+    digits = [f"{i % 10}{(i * 7) % 10}{(i * 3) % 10}" for i in range(60)]
+    rows = [(i, f"Please call +49 30 1234{d} or write to a{d}@post.example.com soon") for i, d in enumerate(digits)]
+    rows += [(100 + i, f"You can call me on 0123 456 7{d} at night") for i, d in enumerate(digits)]
+    rows += [(200 + i, f"We sent order no 0123 456 7{d} last week") for i, d in enumerate(digits)]
+    rows += [(300, "call (555) 123-4567"), (301, "phone 612 345 678"), (302, "telefon 01 23 45 67 89"), (303, "mail jo at example dot com"), (304, "tel 1 612 345 678 900")]
+    found = {r["doc_id"]: [(s["kind"], s["strict"]) for s in r["found"]] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == [("email", True), ("phone", True)] for i in range(60))
+    assert all(found[100 + i] == [("phone", False)] and found[200 + i] == [] for i in range(60))
+    assert [found[300 + i] for i in range(5)] == [[("phone", False)]] * 3 + [[("email", False)], []]
+
+
 def test_likeness_equals_set_overlap(spark):
     texts = [prose(1, 300), prose(1, 300) + " " + prose(2, 40), prose(3, 5), "", prose(4, 20_000), prose(4, 20_000)[:60_000]]
     pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
