@@ -11,6 +11,7 @@ from ..operators import activities as acts
 from ..operators import corrections, zones
 from ..operators.plans import assign_plan_ids_shared as shared_plan_ids
 from ..operators.plans import map_plan_aliases
+from ..operators.title_fixes import title_fixes as corrected_titles
 from ..sources.store import read_table
 from .common import ACTIVITIES_CTE, activities_with, planned_activities
 
@@ -26,6 +27,11 @@ SELECT id, athlete, name, week_label, session_label, plan_label AS plan_name, ty
 FROM labelled"""
 
 
+def title_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected titles for activities that miss the naming convention by dashes, spaces, letter case or Unicode form."""
+    return corrected_titles(acts.load_activities(spark, root, ["athlete", "name"]))
+
+
 def parse_week_session(spark: SparkSession, root: str) -> DataFrame:
     """Plan week, plan length, session number and sessions per week parsed from the labels."""
     df = acts.labelled_activities(spark, root, ["name"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.zones import ZONE_COLUMNS
 from ..operators import activities as acts
+from ..operators import fitness
 from ..operators.ordered import ordered_scan
 from ..operators.zones import zone_totals
 from .common import ACTIVITIES_CTE, activities_with
@@ -205,3 +206,26 @@ compared AS (
   FROM loads l
 )
 SELECT *, coalesce(distance_km > 1.5 * baseline_km, false) AS alert FROM compared"""
+
+
+def training_load(spark: SparkSession, root: str) -> DataFrame:
+    """Fitness, fatigue and form of each athlete on every day, from the effort scores of all activities."""
+    return fitness.training_load(acts.with_start(acts.load_activities(spark, root, ["athlete", "start_date_local", "suffer_score"])))
+
+
+TRAINING_LOAD_SQL = ACTIVITIES_CTE + """,
+daily AS (
+  SELECT athlete, start_day AS date, coalesce(sum(suffer_score), 0.0) AS load FROM enriched
+  WHERE athlete IS NOT NULL AND start_day IS NOT NULL GROUP BY ALL
+),
+days AS (
+  SELECT athlete, CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM daily GROUP BY athlete
+),
+earlier AS (
+  SELECT d.athlete, d.date, l.load, d.date - l.date AS age FROM days d JOIN daily l ON l.athlete = d.athlete AND l.date <= d.date
+)
+SELECT athlete, date, coalesce(sum(load) FILTER (age = 0), 0.0) AS load,
+  sum(load / 42 * pow(41 / 42, age)) AS fitness, sum(load / 7 * pow(6 / 7, age)) AS fatigue,
+  coalesce(sum(load / 42 * pow(41 / 42, age - 1) - load / 7 * pow(6 / 7, age - 1)) FILTER (age > 0), 0.0) AS form
+FROM earlier GROUP BY athlete, date"""

@@ -60,6 +60,7 @@ CASES = [
     (progress.heartrate_trend, progress.HEARTRATE_TREND_SQL),
     (progress.lap_pace_drift, progress.LAP_PACE_DRIFT_SQL),
     (progress.weekly_load_alerts, progress.WEEKLY_LOAD_ALERTS_SQL),
+    (progress.training_load, progress.TRAINING_LOAD_SQL),
     (jobs.transform_laps, jobs.TRANSFORM_LAPS_SQL),
     (jobs.transform_activities, jobs.TRANSFORM_ACTIVITIES_SQL),
     (jobs.incremental_sync, jobs.INCREMENTAL_SYNC_SQL),
