@@ -5,9 +5,11 @@ blocks (see :mod:`stridelake.operators.neighbours`), so no task or table holds a
 
 * :func:`kmeans` is Lloyd's algorithm for several ``k`` at once (the elbow
   needs k = 1..14). The points of most athletes fit one task, which runs to the end there. For
-  larger ones each iteration joins the points with their centres and averages the members;
-  an athlete's ``k`` drops out as soon as its centres have settled. A centre left
-  without members is moved to the point farthest from its own centre, so every
+  larger ones each pass over the blocks of points sums up the members of every centre. Most points
+  are so much nearer to their own centre than to any other that they keep it while the centres move a little;
+  the few others meet in one task, which goes on with the iteration until a centre has moved
+  too far. So a fit needs few passes, and an athlete's ``k`` drops out as soon as its centres have settled.
+  A centre left without members is moved to the point farthest from its own centre, so every
   label stays in use. The result is a fixed point, in which no centre moves.
 * :func:`elbow` chooses the number of clusters from the inertia for each ``k``.
 * :func:`k_distance` first takes each point's k nearest within its block. The largest of
@@ -22,13 +24,9 @@ Iterations cut their lineage with reliable checkpoints.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir
@@ -46,46 +44,61 @@ def _group_key(df: DataFrame) -> DataFrame:
     return df.withColumn(GROUP, F.struct(F.col("athlete").cast("long").alias("athlete")))
 
 
-def dist2(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+# ---------------------------------------------------------------- k-means
 
 
-# ---------------------------------------------------------------- k-means
+def first_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of the ``points``, each drawn with a chance in proportion to its squared distance from those before."""
+    rng = np.random.default_rng(seed)
+    drawn = [rng.integers(len(points))]
+    apart = np.full(len(points), np.inf)
+    while len(drawn) < k:
+        apart = np.minimum(apart, ((points - points[drawn[-1]]) ** 2).sum(axis=1))
+        drawn.append(rng.choice(len(points), p=apart / apart.sum()))
+    return points[drawn]
+
+
+def nearest(points: np.ndarray, centres: np.ndarray, exact: bool) -> np.ndarray:
+    """The nearest centre of each point. Unless ``exact``, rounding may decide between centres that are almost as near."""
+    if exact:
+        return squared_distances(points, centres).argmin(axis=1)
+    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
 
 
-def lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Labels, squared distances and centres of a fixed point for ``k`` clusters, or None if it isn't reached.
+def tally(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """For each of ``k`` labels the sum of its points, and their number in the last column."""
+    member = (labels == np.arange(k)[:, None]).astype(float)
+    return np.column_stack([member @ points, member.sum(axis=1)])
 
-    ``points`` holds at least ``k`` distinct rows. The first centres are drawn with a chance
-    in proportion to their squared distance from those before.
+
+def lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Labels, squared distances and centres of the fixed point reached from ``centres``, or None if it isn't reached.
+
+    ``points`` holds at least as many distinct rows as there are centres.
     """
-    rng = np.random.default_rng(seed)
-    centres = points[[rng.integers(len(points))]]
-    while len(centres) < k:
-        apart = squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[rng.choice(len(points), p=apart / apart.sum())]])
-    labels = None
+    labels, exact, k = None, False, len(centres)
     for _ in range(max_iter):
-        apart = squared_distances(points, centres)
-        before, labels = labels, apart.argmin(axis=1)
-        own = apart[np.arange(len(points)), labels]
-        if labels_same(before, labels):
-            return labels, own, centres
-        for empty in np.setdiff1d(np.arange(k), labels):
-            # The farthest point of a cluster that keeps another one.
-            shared = np.bincount(labels, minlength=k)[labels] > 1
-            far = np.where(shared, own, -1).argmax()
-            labels[far], own[far] = empty, 0
-        centres = np.stack([points[labels == c].mean(axis=0) for c in range(k)])
+        before, labels = labels, nearest(points, centres, exact)
+        if before is not None and np.array_equal(before, labels):
+            if exact:
+                return labels, ((points - centres[labels]) ** 2).sum(axis=1), centres
+            exact = True
+            continue
+        members = np.bincount(labels, minlength=k)
+        if not members.all():
+            own = ((points - centres[labels]) ** 2).sum(axis=1)
+            for empty in np.flatnonzero(members == 0):
+                # The farthest point of a cluster that keeps another one.
+                far = np.where(np.bincount(labels, minlength=k)[labels] > 1, own, -1).argmax()
+                labels[far], own[far] = empty, 0
+        sums = tally(points, labels, k)
+        centres = sums[:, :-1] / sums[:, -1:]
     return None
 
 
-def labels_same(before: np.ndarray | None, now: np.ndarray) -> bool:
-    return before is not None and np.array_equal(before, now)
-
-
-FITTED = f"{KEY}, k int, settled boolean, members array<struct<id: long, cluster: int, d2: double>>, centres array<array<double>>"
+FITTED = f"{KEY}, k int, settled boolean, ids array<long>, clusters array<int>, d2 array<double>, centres array<array<double>>"
+ATHLETE = pa.struct([("athlete", pa.int64())])
+CENTRES = pa.list_(pa.list_(pa.float64()))
 
 
 def _fit_whole(ks: list[int], seed: int, max_iter: int):
@@ -95,78 +108,166 @@ def _fit_whole(ks: list[int], seed: int, max_iter: int):
         table = table.sort_by("id")
         lists = table.column("features").combine_chunks()
         points = lists.flatten().to_numpy().reshape(len(lists), -1).astype(float)
-        ids, distinct = table.column("id").to_pylist(), len(np.unique(points, axis=0))
-        rows = []
-        for k in (k for k in ks if k <= distinct):
-            found = lloyd(points, k, seed, max_iter)
-            labels, apart, centres = found if found else ([], [], np.zeros((0, 0)))
-            members = [{"id": i, "cluster": int(c), "d2": float(d)} for i, c, d in zip(ids, labels, apart, strict=False)]
-            rows.append({GROUP: table.column(GROUP)[0].as_py(), "k": k, "settled": found is not None, "members": members, "centres": centres.tolist()})
-        key = pa.struct([("athlete", pa.int64())])
-        member = pa.struct([("id", pa.int64()), ("cluster", pa.int32()), ("d2", pa.float64())])
-        types = [(GROUP, key), ("k", pa.int32()), ("settled", pa.bool_()), ("members", pa.list_(member)), ("centres", pa.list_(pa.list_(pa.float64())))]
-        return pa.Table.from_pylist(rows, pa.schema(types))
+        ids, distinct = table.column("id").to_numpy(), len(np.unique(points, axis=0))
+        fitted = [k for k in ks if k <= distinct]
+        first = first_centres(points, max(fitted, default=1), seed)
+        found = [lloyd(points, first[:k], max_iter) for k in fitted]
+        labels, apart, centres = zip(*[f or ([], [], first[:0]) for f in found], strict=True) if found else ((), (), ())
+        return pa.table({
+            GROUP: pa.array([table.column(GROUP)[0].as_py()] * len(fitted), ATHLETE),
+            "k": pa.array(fitted, pa.int32()),
+            "settled": pa.array([f is not None for f in found], pa.bool_()),
+            "ids": pa.array([ids[: len(x)] for x in labels], pa.list_(pa.int64())),
+            "clusters": pa.array([np.asarray(x, np.int32) for x in labels], pa.list_(pa.int32())),
+            "d2": pa.array([np.asarray(x, float) for x in apart], pa.list_(pa.float64())),
+            "centres": pa.array([c.tolist() for c in centres], CENTRES),
+        })
 
     return fit
 
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre of every point for each ``k`` (ties to the smaller label) and its squared distance."""
-    packed = centres.groupBy(GROUP, "k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("_cs"))
-    d = F.transform(F.col("_cs"), lambda c: dist2(F.col("features"), c["centre"]))
-    nearest = F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int")
-    return points.join(packed, GROUP).select("id", GROUP, "k", "features", "_cs", d.alias("_d")).select(
-        "id", GROUP, "k", "features",
-        F.element_at(F.col("_cs"), nearest)["cluster"].cast("int").alias("cluster"),
-        F.array_min(F.col("_d")).alias("d2"),
-    )
+TALLIED = f"{KEY}, k int, centres array<array<double>>, sums binary, near binary, hold double, far array<struct<d2: double, point: array<double>>>"
+MOVED = f"{KEY}, k int, settled boolean, centres array<array<double>>, means array<array<double>>"
+LABELLED = f"id long, {KEY}, k int, cluster int, d2 double"
 
 
-def _means(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy(GROUP, "k", "cluster").agg(
-        vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("centre")
-    )
+def _rows(row: dict) -> np.ndarray:
+    return np.frombuffer(row["rows"]).reshape(row["n"], -1)
 
 
-def _reseed(assigned: DataFrame, centres: DataFrame, groups: DataFrame, most: int) -> DataFrame:
-    """Give every label without members the next farthest point of its group as centre."""
-    present = centres.groupBy(GROUP, "k").agg(F.collect_set("cluster").alias("_present"))
-    missing = (
-        groups.join(present, [GROUP, "k"])
-        .select(GROUP, "k", F.posexplode(F.array_except(F.sequence(F.lit(0), F.col("k") - 1), "_present")).alias("_slot", "cluster"))
-    )
-    # The fixed limit lets each task drop all but its own farthest points before they are gathered.
-    far = F.row_number().over(Window.partitionBy(GROUP, "k").orderBy(F.col("d2").desc(), F.col("id")))
-    farthest = assigned.withColumn("_far", far).where(F.col("_far") <= most)
-    reseeded = missing.join(farthest.select(GROUP, "k", (F.col("_far") - 1).alias("_slot"), F.col("features").alias("centre")), [GROUP, "k", "_slot"])
-    return centres.unionByName(reseeded.select(GROUP, "k", "cluster", "centre"))
-
-
-def _fit_spread(points: DataFrame, ks: list[int], seed: int, max_iter: int, tol: float) -> tuple[DataFrame, DataFrame]:
-    """K-means of athletes with more points than a task takes: labels and centres."""
-    distinct = points.groupBy(GROUP, "features").agg(F.min("id").alias("_rep"))
-    first = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.xxhash64(F.lit(seed), F.col("_rep")), F.col("_rep")))
-    seeds = distinct.withColumn("_n", first).where(F.col("_n") <= max(ks)).checkpoint(eager=True)
-    groups = seeds.groupBy(GROUP).agg(F.count("*").alias("_nd")).select(GROUP, "_nd", F.explode(F.array(*map(F.lit, ks))).alias("k"))
-    groups = groups.where(F.col("k") <= F.col("_nd")).select(GROUP, "k")
-    centres = seeds.join(groups, GROUP).where(F.col("_n") <= F.col("k")).select(
-        GROUP, "k", (F.col("_n") - 1).cast("int").alias("cluster"), F.col("features").alias("centre")
-    ).checkpoint(eager=True)
-    settled = []
+def _tally_blocks(most: int):
+    """What each block tells about its points under the centres of each ``k``, all blocks naming about ``most`` near points.
+
+    ``sums`` holds the tally of all points and that of all but the ``near`` ones, which are the first to change
+    their cluster. The others keep theirs as long as no centre moves by ``hold``.
+    """
+
+    def run(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            points, quota = _rows(row), -(-most // row["blocks"])
+            for fit in row["fits"]:
+                k, centres = fit["k"], np.array(fit["centres"])
+                apart = squared_distances(points, centres)
+                labels, own = apart.argmin(axis=1), apart.min(axis=1)
+                margin = np.full(len(points), np.inf)
+                if k > 1:
+                    margin = np.sqrt(np.partition(apart, 1, axis=1)[:, 1]) - np.sqrt(own)
+                order = np.argsort(margin)
+                near, rest = (order[:quota], order[quota:]) if k > 1 else (order[:0], order)
+                far = np.argsort(-own)[:k]
+                yield pa.RecordBatch.from_pylist([{
+                    GROUP: row[GROUP], "k": k, "centres": fit["centres"],
+                    "sums": np.stack([tally(points, labels, k), tally(points[rest], labels[rest], k)]).tobytes(),
+                    "near": points[near].tobytes(), "hold": float(margin[rest].min(initial=np.inf)) / 2,
+                    "far": [{"d2": float(own[i]), "point": points[i].tolist()} for i in far],
+                }], pa.schema([
+                    (GROUP, ATHLETE), ("k", pa.int32()), ("centres", CENTRES), ("sums", pa.binary()), ("near", pa.binary()), ("hold", pa.float64()),
+                    ("far", pa.list_(pa.struct([("d2", pa.float64()), ("point", pa.list_(pa.float64()))]))),
+                ]))
+
+    return run
+
+
+def _move(max_iter: int, tol: float):
+    """Move the centres of one athlete and ``k`` by the tallies of all blocks, and on as far as the near points alone decide."""
+
+    def run(table: pa.Table) -> pa.Table:
+        blocks = table.to_pylist()
+        start = np.array(blocks[0]["centres"])
+        k, width = start.shape
+        every, rest = sum(np.frombuffer(b["sums"]).reshape(2, k, width + 1) for b in blocks)
+        empty = every[:, -1] == 0
+        centres = every[:, :-1] / np.maximum(every[:, -1:], 1)
+        settled = False
+        if empty.any():
+            far = sorted((f for b in blocks for f in b["far"]), key=lambda f: (-f["d2"], f["point"]))
+            centres[empty] = [f["point"] for f in far[: empty.sum()]]
+        elif not (settled := _shift(centres, start) <= tol):
+            near = np.concatenate([np.frombuffer(b["near"]).reshape(-1, width) for b in blocks])
+            centres = _move_on(near, rest, centres, start, min(b["hold"] for b in blocks), max_iter)
+        return pa.Table.from_pylist(
+            [{GROUP: blocks[0][GROUP], "k": k, "settled": bool(settled), "centres": (start if settled else centres).tolist(), "means": centres.tolist()}],
+            pa.schema([(GROUP, ATHLETE), ("k", pa.int32()), ("settled", pa.bool_()), ("centres", CENTRES), ("means", CENTRES)]),
+        )
+
+    return run
+
+
+def _shift(centres: np.ndarray, start: np.ndarray) -> float:
+    return float(np.sqrt(((centres - start) ** 2).sum(axis=1)).max())
+
+
+def _move_on(near: np.ndarray, rest: np.ndarray, centres: np.ndarray, start: np.ndarray, hold: float, max_iter: int) -> np.ndarray:
+    """Lloyd's iteration while the points tallied in ``rest`` are sure to keep their cluster."""
+    labels, exact = None, False
     for _ in range(max_iter):
-        assigned = _assign(points, centres)
-        moved = _reseed(assigned, _means(assigned), groups, max(ks)).checkpoint(eager=True)
-        far = F.max(F.coalesce(dist2(F.col("n.centre"), F.col("o.centre")), F.lit(float("inf")))) > tol * tol
-        moving = moved.alias("n").join(centres.alias("o"), [GROUP, "k", "cluster"], "left").groupBy(GROUP, "k").agg(far.alias("_moving"))
-        moving = moving.where("_moving").select(GROUP, "k").checkpoint(eager=True)
-        settled.append(moved.join(moving, [GROUP, "k"], "left_anti"))
-        groups, centres = moving, moved.join(moving, [GROUP, "k"], "left_semi")
-        if moving.isEmpty():
+        # A little less than the bound, since distances are rounded.
+        if _shift(centres, start) >= hold * (1 - 1e-9) - 1e-12:
+            break
+        before, labels = labels, nearest(near, centres, exact)
+        if before is not None and np.array_equal(before, labels):
+            if exact:
+                break
+            exact = True
+            continue
+        sums = rest + tally(near, labels, len(centres))
+        if not sums[:, -1].all():
+            break
+        centres = sums[:, :-1] / sums[:, -1:]
+    return centres
+
+
+def _label_blocks(batches):
+    """The cluster of every point for each ``k``, and its squared distance to the mean of that cluster."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        points, ids = _rows(row), pa.array(row["ids"], pa.int64())
+        for fit in row["fits"]:
+            labels = nearest(points, np.array(fit["centres"]), exact=True)
+            yield pa.RecordBatch.from_pydict({
+                "id": ids, GROUP: pa.array([row[GROUP]] * len(ids), ATHLETE), "k": pa.array([fit["k"]] * len(ids), pa.int32()),
+                "cluster": pa.array(labels, pa.int32()), "d2": ((points - np.array(fit["means"])[labels]) ** 2).sum(axis=1),
+            })
+
+
+def _fit_spread(points: DataFrame, sizes: DataFrame, ks: list[int], seed: int, max_iter: int, tol: float) -> tuple[DataFrame, DataFrame]:
+    """K-means of athletes with more points than a task takes, of which ``sizes`` has the ``count``: labels and centres."""
+    most = max(1, TASK_POINTS // 4)
+    n = F.ceil(F.col("count") / most)
+    placed = points.join(F.broadcast(sizes), GROUP).select(GROUP, "id", "features", n.alias("blocks"), F.pmod(F.xxhash64(F.lit(seed), "id"), n).alias("block"))
+    blocks = placed.groupBy(GROUP, "block", "blocks").applyInArrow(_pack_block, f"{KEY}, blocks long, n long, ids array<long>, rows binary").checkpoint(eager=True)
+    # The first centres are those of one block, with enough other points for every k that the athlete has distinct vectors for.
+    distinct = points.groupBy(GROUP, "features").agg(F.min("id").alias("id"))
+    rank = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
+    some = distinct.withColumn("_n", rank).where(F.col("_n") <= max(ks)).select(GROUP, "id", "features")
+    some = some.unionByName(placed.where("block = 0").select(GROUP, "id", "features"))
+    fits = some.groupBy(GROUP).applyInArrow(_fit_whole(ks, seed, max_iter), FITTED)
+    fits = fits.select(GROUP, "k", F.lit(False).alias("settled"), "centres", F.col("centres").alias("means")).checkpoint(eager=True)
+
+    def with_fits(blocks: DataFrame, fits: DataFrame) -> DataFrame:
+        # A few centres for each of the many points of an athlete.
+        return blocks.join(F.broadcast(fits.groupBy(GROUP).agg(F.collect_list(F.struct("k", "centres", "means")).alias("fits"))), GROUP)
+
+    for _ in range(max_iter):
+        tallies = with_fits(blocks.drop("ids"), fits.where("NOT settled")).mapInArrow(_tally_blocks(TASK_POINTS), TALLIED)
+        moved = tallies.groupBy(GROUP, "k").applyInArrow(_move(max_iter, tol), MOVED)
+        fits = moved.unionByName(fits.where("settled")).checkpoint(eager=True)
+        if fits.where("NOT settled").isEmpty():
             break
     else:
         raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
-    labels = _assign(points, reduce(DataFrame.unionByName, settled)).checkpoint(eager=True)
-    return labels.select("id", GROUP, "k", "cluster", "d2"), _means(labels)
+    labels = with_fits(blocks, fits).mapInArrow(_label_blocks, LABELLED).checkpoint(eager=True)
+    return labels, fits.select(GROUP, "k", F.posexplode("means").alias("cluster", "centre"))
+
+
+def _pack_block(table: pa.Table) -> pa.Table:
+    lists = table.column("features").combine_chunks()
+    return pa.table({
+        GROUP: table.column(GROUP).slice(0, 1),
+        "blocks": table.column("blocks").slice(0, 1),
+        "n": pa.array([len(lists)], pa.int64()),
+        "ids": pa.array([table.column("id").to_numpy()], pa.list_(pa.int64())),
+        "rows": pa.array([lists.flatten().to_numpy().astype(float).tobytes()], pa.binary()),
+    })
 
 
 def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 10_000, tol: float = 1e-9):
@@ -181,14 +282,15 @@ def kmeans(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 10_
     """
     checkpoint_dir(points.sparkSession)
     pts = _group_key(points.select("id", "athlete", "features")).drop("athlete").checkpoint(eager=True)
-    large = pts.groupBy(GROUP).count().where(F.col("count") > TASK_POINTS).select(GROUP).checkpoint(eager=True)
+    large = pts.groupBy(GROUP).count().where(F.col("count") > TASK_POINTS).checkpoint(eager=True)
     fitted = pts.join(large, GROUP, "left_anti").groupBy(GROUP).applyInArrow(_fit_whole(ks, seed, max_iter), FITTED).checkpoint(eager=True)
     if not fitted.where("NOT settled").isEmpty():
         raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
-    labels = fitted.select(GROUP, "k", F.inline("members")).select("id", GROUP, "k", "cluster", "d2")
+    members = F.arrays_zip(F.col("ids").alias("id"), F.col("clusters").alias("cluster"), "d2")
+    labels = fitted.select(GROUP, "k", F.inline(members)).select("id", GROUP, "k", "cluster", "d2")
     centres = fitted.select(GROUP, "k", F.posexplode("centres").alias("cluster", "centre"))
     if not large.isEmpty():
-        spread = _fit_spread(pts.join(large, GROUP, "left_semi"), ks, seed, max_iter, tol)
+        spread = _fit_spread(pts.join(large, GROUP, "left_semi"), large, ks, seed, max_iter, tol)
         labels, centres = labels.unionByName(spread[0]), centres.unionByName(spread[1])
     athlete = F.col(f"{GROUP}.athlete").alias("athlete")
     return labels.select("id", athlete, "k", "cluster", "d2"), centres.select(athlete, "k", "cluster", "centre")

@@ -182,6 +182,19 @@ def test_kmeans_of_athletes_larger_than_a_task(spread, monkeypatch):
     check_fit(groups, *cl.kmeans(frame, [1, 3, 6]), [1, 3, 6])
 
 
+def test_large_athletes_settle_within_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(cl, "TASK_POINTS", 1000)
+    # A made-up cloud without groups, in which centres move for a long time.
+    x = np.random.default_rng(3).uniform(0, 1, (4000, 2))
+    frame = spark.createDataFrame([(i, 7, p.tolist()) for i, p in enumerate(x)], "id long, athlete long, features array<double>").checkpoint()
+    spark.sparkContext.setJobGroup("large athlete", "k-means")
+    fit = cl.kmeans(frame, [9])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("large athlete"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    check_fit({7: (list(range(len(x))), x)}, *fit, [9])
+    assert jobs < 120
+
+
 def test_elbow_is_the_point_farthest_below_the_line(spark):
     curves = {1: [100.0, 20.0, 10.0, 0.0], 2: [5.0], 3: [9.0, 6.0, 3.0, 0.0], None: [0.0, 0.0]}
     rows = [(a, k, x) for a, c in curves.items() for k, x in enumerate(c, 1)]
