@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir
-from .neighbours import GROUP, KEY, Block, compare, held_together, in_blocks, meetings, squared_distances
+from .neighbours import GROUP, KEY, Block, compare, held_together, in_blocks, meetings, squared_distances, within
 from .ordered import ordered_scan
 
 #: Points of one athlete that k-means handles within a task.
@@ -81,6 +81,7 @@ def lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int) -> tuple[np.nd
         before, labels = labels, nearest(points, centres, exact)
         if before is not None and np.array_equal(before, labels):
             if exact:
+                centres = np.stack([points[labels == c].mean(axis=0) for c in range(k)])
                 return labels, ((points - centres[labels]) ** 2).sum(axis=1), centres
             exact = True
             continue
@@ -386,7 +387,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, dims: list[int]) ->
     pairs = meetings(blocks, F.lit(float(eps))).checkpoint(eager=True)
 
     def near(x: Block, y: Block) -> np.ndarray:
-        return np.sqrt(squared_distances(x.points, y.points)) <= eps
+        return within(x.points, y.points, eps)
 
     def count(x: Block, y: Block) -> dict:
         both = near(x, y)

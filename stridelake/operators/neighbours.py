@@ -90,6 +90,22 @@ def squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return total
 
 
+def within(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` are at most ``reach`` apart.
+
+    A matrix product decides for most pairs. Those that its rounding leaves in doubt are measured coordinate by coordinate.
+    """
+    xx, yy = (x**2).sum(axis=1), (y**2).sum(axis=1)
+    over = xx[:, None] + yy - 2 * (x @ y.T) - reach**2
+    near = over <= 0
+    i, j = np.nonzero(np.abs(over) <= 1e-12 * (xx.max() + yy.max() + reach**2))
+    total = np.zeros(len(i))
+    for k in range(x.shape[1]):
+        total += (x[i, k] - y[j, k]) ** 2
+    near[i, j] = np.sqrt(total) <= reach
+    return near
+
+
 TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "array<double>": pa.list_(pa.float64())}
 
 

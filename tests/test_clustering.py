@@ -160,6 +160,15 @@ def test_many_blocks_give_the_same_neighbours(spread, monkeypatch):
     assert near < 0.6 * neighbours.meetings(blocks, F.lit(1e9)).count()
 
 
+def test_reach_includes_pairs_exactly_that_far_apart():
+    rng = np.random.default_rng(4)
+    # Made-up points on a grid of halves, of which many are exactly 2 apart, far from the origin and near it.
+    for shift in (0.0, 1000.5):
+        x, y = (rng.integers(-6, 6, (300, 3)) / 2 + shift for _ in range(2))
+        apart = neighbours.squared_distances(x, y)
+        assert (apart == 4).any() and np.array_equal(neighbours.within(x, y, 2.0), np.sqrt(apart) <= 2.0)
+
+
 def check_fit(groups, labels, centres, ks):
     """Every athlete's labels are those of the nearest centre, and every centre is the mean of its members."""
     members, middle = {}, {}
