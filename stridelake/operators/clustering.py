@@ -6,9 +6,10 @@ blocks (see :mod:`stridelake.operators.neighbours`), so no task or table holds a
 * :func:`kmeans` is Lloyd's algorithm for several ``k`` at once (the elbow
   needs k = 1..14). The points of most athletes fit one task, which runs to the end there. For
   larger ones each pass over the blocks of points sums up the members of every centre. Most points
-  are so much nearer to their own centre than to any other that they keep it while the centres move a little;
-  the few others meet in one task, which goes on with the iteration until a centre has moved
-  too far. So a fit needs few passes, and an athlete's ``k`` drops out as soon as its centres have settled.
+  are so much nearer to their own centre than to any other that they will hardly change it;
+  the others meet in one task, which goes on with the iteration among them until it settles. Neither step
+  ever raises the inertia, and only a pass over all points ends the fit. So a fit
+  needs few passes, and an athlete's ``k`` drops out as soon as its centres have settled.
   A centre left without members is moved to the point farthest from its own centre, so every
   label stays in use. The result is a fixed point, in which no centre moves.
 * :func:`elbow` chooses the number of clusters from the inertia for each ``k``.
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import checkpoint_dir
+from ..config import checkpoint_dir, default_parallelism
 from .neighbours import GROUP, KEY, Block, compare, held_together, in_blocks, meetings, squared_distances, within
 from .ordered import ordered_scan
 
@@ -127,7 +128,7 @@ def _fit_whole(ks: list[int], seed: int, max_iter: int):
     return fit
 
 
-TALLIED = f"{KEY}, k int, centres array<array<double>>, sums binary, near binary, hold double, far array<struct<d2: double, point: array<double>>>"
+TALLIED = f"{KEY}, k int, centres array<array<double>>, sums binary, near binary, far array<struct<d2: double, point: array<double>>>"
 MOVED = f"{KEY}, k int, settled boolean, centres array<array<double>>, means array<array<double>>"
 LABELLED = f"id long, {KEY}, k int, cluster int, d2 double"
 
@@ -140,7 +141,7 @@ def _tally_blocks(most: int):
     """What each block tells about its points under the centres of each ``k``, all blocks naming about ``most`` near points.
 
     ``sums`` holds the tally of all points and that of all but the ``near`` ones, which are the first to change
-    their cluster. The others keep theirs as long as no centre moves by ``hold``.
+    their cluster.
     """
 
     def run(batches):
@@ -159,10 +160,10 @@ def _tally_blocks(most: int):
                 yield pa.RecordBatch.from_pylist([{
                     GROUP: row[GROUP], "k": k, "centres": fit["centres"],
                     "sums": np.stack([tally(points, labels, k), tally(points[rest], labels[rest], k)]).tobytes(),
-                    "near": points[near].tobytes(), "hold": float(margin[rest].min(initial=np.inf)) / 2,
+                    "near": points[near].tobytes(),
                     "far": [{"d2": float(own[i]), "point": points[i].tolist()} for i in far],
                 }], pa.schema([
-                    (GROUP, ATHLETE), ("k", pa.int32()), ("centres", CENTRES), ("sums", pa.binary()), ("near", pa.binary()), ("hold", pa.float64()),
+                    (GROUP, ATHLETE), ("k", pa.int32()), ("centres", CENTRES), ("sums", pa.binary()), ("near", pa.binary()),
                     ("far", pa.list_(pa.struct([("d2", pa.float64()), ("point", pa.list_(pa.float64()))]))),
                 ]))
 
@@ -170,7 +171,7 @@ def _tally_blocks(most: int):
 
 
 def _move(max_iter: int, tol: float):
-    """Move the centres of one athlete and ``k`` by the tallies of all blocks, and on as far as the near points alone decide."""
+    """Move the centres of one athlete and ``k`` by the tallies of all blocks, and on until the near points have settled among themselves."""
 
     def run(table: pa.Table) -> pa.Table:
         blocks = table.to_pylist()
@@ -185,7 +186,7 @@ def _move(max_iter: int, tol: float):
             centres[empty] = [f["point"] for f in far[: empty.sum()]]
         elif not (settled := _shift(centres, start) <= tol):
             near = np.concatenate([np.frombuffer(b["near"]).reshape(-1, width) for b in blocks])
-            centres = _move_on(near, rest, centres, start, min(b["hold"] for b in blocks), max_iter)
+            centres = _move_on(near, rest, centres, max_iter)
         return pa.Table.from_pylist(
             [{GROUP: blocks[0][GROUP], "k": k, "settled": bool(settled), "centres": (start if settled else centres).tolist(), "means": centres.tolist()}],
             pa.schema([(GROUP, ATHLETE), ("k", pa.int32()), ("settled", pa.bool_()), ("centres", CENTRES), ("means", CENTRES)]),
@@ -198,19 +199,13 @@ def _shift(centres: np.ndarray, start: np.ndarray) -> float:
     return float(np.sqrt(((centres - start) ** 2).sum(axis=1)).max())
 
 
-def _move_on(near: np.ndarray, rest: np.ndarray, centres: np.ndarray, start: np.ndarray, hold: float, max_iter: int) -> np.ndarray:
-    """Lloyd's iteration while the points tallied in ``rest`` are sure to keep their cluster."""
-    labels, exact = None, False
+def _move_on(near: np.ndarray, rest: np.ndarray, centres: np.ndarray, max_iter: int) -> np.ndarray:
+    """Lloyd's iteration over the ``near`` points, while those tallied in ``rest`` keep their cluster."""
+    labels = None
     for _ in range(max_iter):
-        # A little less than the bound, since distances are rounded.
-        if _shift(centres, start) >= hold * (1 - 1e-9) - 1e-12:
-            break
-        before, labels = labels, nearest(near, centres, exact)
+        before, labels = labels, nearest(near, centres, exact=False)
         if before is not None and np.array_equal(before, labels):
-            if exact:
-                break
-            exact = True
-            continue
+            break
         sums = rest + tally(near, labels, len(centres))
         if not sums[:, -1].all():
             break
@@ -235,7 +230,10 @@ def _fit_spread(points: DataFrame, sizes: DataFrame, ks: list[int], seed: int, m
     most = max(1, TASK_POINTS // 4)
     n = F.ceil(F.col("count") / most)
     placed = points.join(F.broadcast(sizes), GROUP).select(GROUP, "id", "features", n.alias("blocks"), F.pmod(F.xxhash64(F.lit(seed), "id"), n).alias("block"))
-    blocks = placed.groupBy(GROUP, "block", "blocks").applyInArrow(_pack_block, f"{KEY}, blocks long, n long, ids array<long>, rows binary").checkpoint(eager=True)
+    blocks = placed.groupBy(GROUP, "block", "blocks").applyInArrow(_pack_block, f"{KEY}, blocks long, n long, ids array<long>, rows binary")
+    # A fixed number of partitions, as small ones would be merged and their blocks or fits wait for one another.
+    tasks = default_parallelism(points.sparkSession)
+    blocks = blocks.repartition(tasks).checkpoint(eager=True)
     # The first centres are those of one block, with enough other points for every k that the athlete has distinct vectors for.
     distinct = points.groupBy(GROUP, "features").agg(F.min("id").alias("id"))
     rank = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
@@ -250,8 +248,8 @@ def _fit_spread(points: DataFrame, sizes: DataFrame, ks: list[int], seed: int, m
 
     for _ in range(max_iter):
         tallies = with_fits(blocks.drop("ids"), fits.where("NOT settled")).mapInArrow(_tally_blocks(TASK_POINTS), TALLIED)
-        moved = tallies.groupBy(GROUP, "k").applyInArrow(_move(max_iter, tol), MOVED)
-        fits = moved.unionByName(fits.where("settled")).checkpoint(eager=True)
+        moved = tallies.repartition(tasks, GROUP, "k").groupBy(GROUP, "k").applyInArrow(_move(max_iter, tol), MOVED)
+        fits = moved.unionByName(fits.where("settled").coalesce(1)).checkpoint(eager=True)
         if fits.where("NOT settled").isEmpty():
             break
     else:

@@ -204,6 +204,19 @@ def test_large_athletes_settle_within_few_jobs(spark, monkeypatch):
     assert jobs < 120
 
 
+def test_scattered_athletes_settle_within_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(cl, "TASK_POINTS", 400)
+    # A made-up cloud with most points close to the border of two clusters, of which a task takes a tenth.
+    x = np.random.default_rng(3).uniform(0, 1, (4000, 4))
+    frame = spark.createDataFrame([(i, 7, p.tolist()) for i, p in enumerate(x)], "id long, athlete long, features array<double>").checkpoint()
+    spark.sparkContext.setJobGroup("scattered athlete", "k-means")
+    fit = cl.kmeans(frame, [14])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("scattered athlete"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    check_fit({7: (list(range(len(x))), x)}, *fit, [14])
+    assert jobs < 130
+
+
 def test_elbow_is_the_point_farthest_below_the_line(spark):
     curves = {1: [100.0, 20.0, 10.0, 0.0], 2: [5.0], 3: [9.0, 6.0, 3.0, 0.0], None: [0.0, 0.0]}
     rows = [(a, k, x) for a, c in curves.items() for k, x in enumerate(c, 1)]
