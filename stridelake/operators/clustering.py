@@ -36,6 +36,8 @@ from .ordered import ordered_scan
 
 #: Points of one athlete that k-means handles within a task.
 TASK_POINTS = 20_000
+#: Points up to which a task fits all k of an athlete at once.
+SHARED_POINTS = 2_000
 #: Inertias closer than this, relative to the first one, are equal.
 EQUAL = 1e-9
 
@@ -55,15 +57,23 @@ def first_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     apart = np.full(len(points), np.inf)
     while len(drawn) < k:
         apart = np.minimum(apart, ((points - points[drawn[-1]]) ** 2).sum(axis=1))
-        drawn.append(rng.choice(len(points), p=apart / apart.sum()))
+        chance = apart.cumsum()
+        drawn.append((chance / chance[-1]).searchsorted(rng.random(), side="right"))
     return points[drawn]
 
 
 def nearest(points: np.ndarray, centres: np.ndarray, exact: bool) -> np.ndarray:
     """The nearest centre of each point. Unless ``exact``, rounding may decide between centres that are almost as near."""
+    half = (centres**2).sum(axis=1) / 2
+    apart = half - points @ centres.T
+    labels = apart.argmin(axis=1)
     if exact:
-        return squared_distances(points, centres).argmin(axis=1)
-    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+        # Only points with another centre within the rounding error are measured coordinate by coordinate.
+        doubt = 1e-12 * (half.max() + (points**2).sum(axis=1).max(initial=0))
+        close = np.flatnonzero((apart <= apart.min(axis=1, keepdims=True) + doubt).sum(axis=1) > 1)
+        if len(close):
+            labels[close] = squared_distances(points[close], centres).argmin(axis=1)
+    return labels
 
 
 def tally(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
@@ -72,28 +82,55 @@ def tally(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([member @ points, member.sum(axis=1)])
 
 
-def lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Labels, squared distances and centres of the fixed point reached from ``centres``, or None if it isn't reached.
+def refill(points: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> None:
+    """Give each label without points the farthest point of a cluster that keeps another one."""
+    own = ((points - centres[labels]) ** 2).sum(axis=1)
+    for empty in np.flatnonzero(np.bincount(labels, minlength=len(centres)) == 0):
+        far = np.where(np.bincount(labels, minlength=len(centres))[labels] > 1, own, -1).argmax()
+        labels[far], own[far] = empty, 0
+
+
+def approach(points: np.ndarray, first: np.ndarray, ks: list[int], max_iter: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Lloyd's iteration from the first ``k`` of ``first`` for all ``ks`` at once, up to rounding.
+
+    Returns the labels and centres of each ``k`` that settled. All ``ks`` share each matrix product, since
+    for the few points of most athletes the calls cost more than the arithmetic.
+    """
+    found, left, most, before = {}, np.array(ks), max(ks), None
+    centres, at = np.repeat(first[None, :most], len(ks), axis=0), np.arange(len(points))
+    for _ in range(max_iter):
+        half = np.where(np.arange(most) < left[:, None], (centres**2).sum(axis=2) / 2, np.inf)
+        apart = half.ravel() - points @ centres.reshape(half.size, -1).T
+        labels = apart.reshape(-1, len(left), most).argmin(axis=2).T
+        if before is not None:
+            same = (labels == before).all(axis=1)
+            found |= {int(left[i]): (labels[i], centres[i, : left[i]]) for i in np.flatnonzero(same)}
+            left, labels, centres = left[~same], labels[~same], centres[~same]
+            if not len(left):
+                break
+        places = labels + most * np.arange(len(left))[:, None]
+        members = np.bincount(places.ravel(), minlength=len(left) * most).reshape(-1, most)
+        for i in np.flatnonzero((members > 0).sum(axis=1) < left):
+            refill(points, labels[i], centres[i, : left[i]])
+            places[i], members[i] = labels[i] + most * i, np.bincount(labels[i], minlength=most)
+        member = np.zeros((len(left) * most, len(points)))
+        member[places, at] = 1
+        centres, before = (member @ points).reshape(len(left), most, -1) / np.maximum(members, 1)[:, :, None], labels
+    return found
+
+
+def lloyd(points: np.ndarray, labels: np.ndarray, centres: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Labels, squared distances and centres of the exact fixed point near ``centres``, the means of ``labels``, or None if it isn't reached.
 
     ``points`` holds at least as many distinct rows as there are centres.
     """
-    labels, exact, k = None, False, len(centres)
     for _ in range(max_iter):
-        before, labels = labels, nearest(points, centres, exact)
-        if before is not None and np.array_equal(before, labels):
-            if exact:
-                centres = np.stack([points[labels == c].mean(axis=0) for c in range(k)])
-                return labels, ((points - centres[labels]) ** 2).sum(axis=1), centres
-            exact = True
-            continue
-        members = np.bincount(labels, minlength=k)
-        if not members.all():
-            own = ((points - centres[labels]) ** 2).sum(axis=1)
-            for empty in np.flatnonzero(members == 0):
-                # The farthest point of a cluster that keeps another one.
-                far = np.where(np.bincount(labels, minlength=k)[labels] > 1, own, -1).argmax()
-                labels[far], own[far] = empty, 0
-        sums = tally(points, labels, k)
+        before, labels = labels, nearest(points, centres, exact=True)
+        if np.array_equal(before, labels):
+            centres = np.stack([points[labels == c].mean(axis=0) for c in range(len(centres))])
+            return labels, ((points - centres[labels]) ** 2).sum(axis=1), centres
+        refill(points, labels, centres)
+        sums = tally(points, labels, len(centres))
         centres = sums[:, :-1] / sums[:, -1:]
     return None
 
@@ -113,7 +150,10 @@ def _fit_whole(ks: list[int], seed: int, max_iter: int):
         ids, distinct = table.column("id").to_numpy(), len(np.unique(points, axis=0))
         fitted = [k for k in ks if k <= distinct]
         first = first_centres(points, max(fitted, default=1), seed)
-        found = [lloyd(points, first[:k], max_iter) for k in fitted]
+        # Many points are enough work for one k at a time.
+        together = [fitted] if len(points) <= SHARED_POINTS else [[k] for k in fitted]
+        near = {k: x for some in together if some for k, x in approach(points, first, some, max_iter).items()}
+        found = [lloyd(points, *near[k], max_iter) if k in near else None for k in fitted]
         labels, apart, centres = zip(*[f or ([], [], first[:0]) for f in found], strict=True) if found else ((), (), ())
         return pa.table({
             GROUP: pa.array([table.column(GROUP)[0].as_py()] * len(fitted), ATHLETE),
