@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir, default_parallelism
-from .neighbours import GROUP, KEY, Block, compare, held_together, in_blocks, meetings, squared_distances, within
+from .neighbours import GROUP, KEY, Block, compare, held_across, in_blocks, meetings, squared_distances, within
 from .ordered import ordered_scan
 
 #: Points of one athlete that k-means handles within a task.
@@ -446,9 +446,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, dims: list[int]) ->
         for b in (x, y):
             core.append(np.zeros(len(b.ids), bool))
             core[-1][np.array(b.row["cores"] or [], int)] = True
-        i, j = np.nonzero(both & core[0][:, None] & core[1])
-        own = [b.ids[c] for b, c in zip((x, y), core, strict=True)]
-        nodes, least = held_together(np.concatenate([x.ids[i], *own]), np.concatenate([y.ids[j], *own]))
+        nodes, least = held_across(x.ids[core[0]], y.ids[core[1]], both[np.ix_(*core)])
         ids, others, border = [nodes], [least], [np.zeros(len(nodes), bool)]
         for b, other, seen, mine, theirs in ((x, y, both, core[0], core[1]), (y, x, both.T, core[1], core[0])):
             i, j = np.nonzero(seen & ~mine[:, None] & theirs)

@@ -96,9 +96,12 @@ def within(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
     A matrix product decides for most pairs. Those that its rounding leaves in doubt are measured coordinate by coordinate.
     """
     xx, yy = (x**2).sum(axis=1), (y**2).sum(axis=1)
-    over = xx[:, None] + yy - 2 * (x @ y.T) - reach**2
+    # In place, since new arrays of all pairs cost more than the arithmetic.
+    over = x @ (-2 * y.T)
+    over += xx[:, None]
+    over += yy - reach**2
     near = over <= 0
-    i, j = np.nonzero(np.abs(over) <= 1e-12 * (xx.max() + yy.max() + reach**2))
+    i, j = np.nonzero(np.abs(over, out=over) <= 1e-12 * (xx.max() + yy.max() + reach**2))
     total = np.zeros(len(i))
     for k in range(x.shape[1]):
         total += (x[i, k] - y[j, k]) ** 2
@@ -138,3 +141,26 @@ def held_together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         if np.array_equal(new, label):
             return nodes, nodes[label]
         label = new
+
+
+def held_across(a: np.ndarray, b: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of ``a`` and ``b``, sorted, each with the smallest id that it is connected to.
+
+    ``links[i, j]`` tells whether ``a[i]`` and ``b[j]`` are linked. Each row and column is looked at once, so
+    dense groups cost no list of their links.
+    """
+    rows, columns = np.arange(len(a)), len(a) + np.arange(len(b))
+    new_row, new_column = np.ones(len(a), bool), np.ones(len(b), bool)
+    for start in np.flatnonzero(links.any(axis=1)):
+        reached = np.array([start]) if new_row[start] else rows[:0]
+        while len(reached):
+            rows[reached], new_row[reached] = start, False
+            across = np.flatnonzero(links[reached].any(axis=0) & new_column)
+            columns[across], new_column[across] = start, False
+            reached = np.flatnonzero(new_row)
+            reached = reached[links[np.ix_(reached, across)].any(axis=1)]
+    group, ids = np.concatenate([rows, columns]), np.concatenate([a, b])
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    nodes, first = np.unique(ids, return_index=True)
+    return nodes, least[group[first]]

@@ -169,6 +169,18 @@ def test_reach_includes_pairs_exactly_that_far_apart():
         assert (apart == 4).any() and np.array_equal(neighbours.within(x, y, 2.0), np.sqrt(apart) <= 2.0)
 
 
+def test_groups_across_blocks_need_no_list_of_links():
+    rng = np.random.default_rng(6)
+    for share in (0.0, 0.002, 0.02, 0.9):
+        # Made-up links between the ids of two blocks, and within one.
+        a, b = rng.permutation(600)[:200], 1000 + rng.permutation(600)[:300]
+        within = rng.random((200, 200)) < share
+        for x, y, links in ((a, b, rng.random((200, 300)) < share), (a, a, within | within.T | np.eye(200, dtype=bool))):
+            i, j = np.nonzero(links)
+            listed = neighbours.held_together(np.concatenate([x[i], x, y]), np.concatenate([y[j], x, y]))
+            assert all(np.array_equal(got, want) for got, want in zip(neighbours.held_across(x, y, links), listed, strict=True))
+
+
 def check_fit(groups, labels, centres, ks):
     """Every athlete's labels are those of the nearest centre, and every centre is the mean of its members."""
     members, middle = {}, {}
