@@ -5,9 +5,11 @@ a few MB), so executors need no copy of it. Each Python worker then builds its
 tokenizer once.
 
 Byte-pair tokenizers cut a text into words before they merge characters, and
-words repeat. Where white space is known to separate words, each distinct word
-is encoded once for a worker and looked up after that; every other text goes
-to the library whole. Both ways give the same ids.
+words repeat. Where white space is known to separate words, Arrow cuts many
+texts at once and numbers their distinct words, without the mark or line break
+around them. Only those are looked up in a worker's memory, or encoded if they
+are new, and Arrow puts their ids in the places of the words. Every other text
+goes to the library whole. Both ways give the same ids.
 """
 
 from __future__ import annotations
@@ -20,17 +22,22 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Characters encoded in one library call; bounds the encodings held at once.
 CALL_CHARS = 200_000
-#: Words and parts of words remembered by a worker, about 250 MB; the memory starts anew when full.
-MEMORY_WORDS = 1_200_000
+#: Characters cut into words at once.
+CUT_CHARS = 4_000_000
+#: Words remembered by a worker, about 100 MB; the memory starts anew when full.
+MEMORY_WORDS = 500_000
 
-#: A word of Latin letters, with the white space before it and a mark after it.
-PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-#: White space that is more than one space or line break between two words.
-SPACING = re.compile(r"[^\S \n]|[ \n][ \n]|^[ \n]|[ \n]$|[\x1c-\x1f]")
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+#: A word of Latin letters, with a line break before it and a mark after it, as Arrow's expressions have it.
+PLAIN = rf"\A\n?{LETTERS}[.,]?\z"
+#: White space that is more than one space or line break between two words, as Arrow's expressions have it.
+SPACING = r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|\A[ \n]|[ \n]\z"
 
 _built: dict[str, object] = {}
 
@@ -51,15 +58,15 @@ class SharedTokenizer:
         """The ids of each whole text (unsigned 32-bit), without added special tokens."""
         if self.digest not in _built:
             _built[self.digest] = (_Words if self.kind == ".json" else _Pieces)(self._content.value)
-        for group in _groups(texts):
+        for group in _groups(texts, CUT_CHARS):
             yield from _built[self.digest].encode(group)
 
 
-def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``CALL_CHARS`` characters; a longer text stands alone."""
+def _groups(texts: Iterable[str], most: int) -> Iterator[list[str]]:
+    """Runs of texts of at most ``most`` characters; a longer text stands alone."""
     group, chars = [], 0
     for text in texts:
-        if group and chars + len(text) > CALL_CHARS:
+        if group and chars + len(text) > most:
             yield group
             group, chars = [], 0
         group.append(text)
@@ -77,7 +84,7 @@ class _Pieces:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.uint32) for ids in self.library.encode(texts, num_threads=1)]
+        return [np.array(ids, np.uint32) for group in _groups(texts, CALL_CHARS) for ids in self.library.encode(group, num_threads=1)]
 
 
 class _Memory(dict[str, bytes]):
@@ -108,43 +115,70 @@ class _Words:
         self.keeps_space = before.get("type") == "ByteLevel" and before["use_regex"] and not rules["normalizer"]
         #: Other rules keep letters alone, in lower case.
         self.letters_only = [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"] and before.get("behavior") is None and "Removed" in json.dumps(before)
-        self.special = [x["content"] for x in rules["added_tokens"]]
-        #: Ids of words as they stand in texts, and of their letters and marks.
+        #: Texts that match are not cut.
+        self.whole = "|".join([SPACING, *[re.escape(x["content"]) for x in rules["added_tokens"]]])
         self.words = _Memory(self._learn)
-        self.parts = _Memory(self._merged)
+        self.lettered = re.compile(f" ?{LETTERS}")
         # Byte-level vocabularies spell each byte as a printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.spelling = dict(zip([b for b in range(256) if b not in plain], range(256, 512), strict=False))
+        #: Ids of what may stand around the letters of a word.
+        self.marks = {".": self._merged("."), ",": self._merged(","), "\n": b"" if self.letters_only else self._merged("\n")}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not (self.keeps_space or self.letters_only):
-            return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        # A word keeps the white space before it; text with other spacing or special tokens is one word.
-        whole = [bool(SPACING.search(t)) or any(s in t for s in self.special) for t in texts]
-        cut = [[t] if w else t.replace("\n", " \n").split(" ") for t, w in zip(texts, whole, strict=True)]
-        heads = self._library_ids([words[0] for words in cut])
-        if len(self.words) + len(self.parts) > MEMORY_WORDS:
+            return [np.frombuffer(ids, np.uint32) for ids in self._library_ids(texts)]
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, self.whole)
+        # A word keeps the white space before it; only the first one has none.
+        cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", column), "\n", " \n"), " ")
+        words, bounds = cut.flatten(), cut.offsets.to_numpy()
+        leads = np.zeros(len(words), bool)
+        leads[bounds[:-1]] = True
+        firsts = words.filter(pa.array(leads)).to_pylist()
+        heads = self._library_ids([t if w else first for t, w, first in zip(texts, whole.to_pylist(), firsts, strict=True)])
+        if len(self.words) > MEMORY_WORDS:
             self.words.clear()
-            self.parts.clear()
-        known = self.words.__getitem__
-        return [np.frombuffer(head + b"".join(map(known, words[1:])), np.uint32) for head, words in zip(heads, cut, strict=True)]
+        rest = words.filter(pa.array(~leads)).dictionary_encode()
+        _, places, data = self._word_ids(rest.dictionary).take(rest.indices).buffers()
+        # Text k has given k + 1 first words away by its end.
+        ends = np.frombuffer(places, np.int64)[bounds - np.arange(len(bounds))].tolist()
+        data = memoryview(data or b"")
+        return [np.frombuffer(head + data[a:b], np.uint32) for head, a, b in zip(heads, ends[:-1], ends[1:], strict=True)]
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, word: str) -> bytes:
-        """The ids of a word that follows a space, or begins with its line break."""
-        spaced = word if word[:1] == "\n" else f" {word}"
-        if not (found := PLAIN.fullmatch(spaced)):
-            return self._library_ids([spaced])[0]
-        start, letters, mark = found.groups()
+        groups = _groups(texts, CALL_CHARS)
+        return [array("I", e.ids).tobytes() for group in groups for e in self.library.encode_batch_fast(group, add_special_tokens=False)]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of words that follow a space, or begin with their line break."""
+        plain, broken = pc.match_substring_regex(words, PLAIN), pc.starts_with(words, "\n")
+        letters = pc.utf8_trim(words, "\n.,")
+        spaced = pc.if_else(broken, words, _joined(" ", words))
         if self.letters_only:
-            start, letters = "", letters.lstrip().lower()
-        return self.parts[start] + self.parts[letters] + self.parts[mark]
+            letters = pc.utf8_lower(letters)
+        else:
+            letters = pc.if_else(broken, letters, _joined(" ", letters))
+        parts = pc.if_else(plain, letters, spaced).dictionary_encode()
+        known = pa.array([self.words[part] for part in parts.dictionary.to_numpy(zero_copy_only=False).tolist()], pa.large_binary())
+
+        def around(found: pa.Array, text: str) -> pa.Array:
+            return pc.if_else(pc.and_(plain, found), pa.scalar(self.marks[text], pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+
+        marks = [around(pc.ends_with(words, mark), mark) for mark in ".,"]
+        return _joined(around(broken, "\n"), known.take(parts.indices), *marks)
+
+    def _learn(self, part: str) -> bytes:
+        """The ids of a run of letters, which the rules hand to the merges as one, or of any other word."""
+        return self._merged(part) if self.lettered.fullmatch(part) else self._library_ids([part])[0]
 
     def _merged(self, part: str) -> bytes:
-        """The ids of a run of letters, a mark or a line break: what the rules hand to the merges as one."""
-        if not part:
-            return b""
-        spelt = part.encode().decode("latin-1").translate(self.spelling)
+        spelt = part if part.isalpha() and part.isascii() else part.encode().decode("latin-1").translate(self.spelling)
         return array("I", [token.id for token in self.library.model.tokenize(spelt)]).tobytes()
+
+
+def _joined(*parts: pa.Array | str) -> pa.Array:
+    """The parts of each row in one; all are texts, or all are bytes."""
+    kind = next(p.type for p in parts if isinstance(p, pa.Array))
+    nothing = pa.scalar("" if kind == pa.large_string() else b"", kind)
+    return pc.binary_join_element_wise(*[pa.scalar(p, kind) if isinstance(p, str) else p for p in parts], nothing)

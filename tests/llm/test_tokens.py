@@ -38,6 +38,23 @@ def test_remembered_words_give_the_library_ids(name, odd_rows):
         assert words.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_texts_encoded_together_keep_their_own_ids(name, odd_rows):
+    with open(path(name), "rb") as file:
+        words = _Words(file.read())
+    texts = ["", "The end.", *[text or "" for _, text in odd_rows], "a\nb, c", " the", "Ünder the\nÉnd, x!", ""]
+    want = [e.ids for e in Tokenizer.from_file(path(name)).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in words.encode(texts)] == want
+    assert words.encode([]) == []
+
+
+def test_a_word_is_remembered_once_whatever_stands_around_it():
+    with open(path(FILES[0]), "rb") as file:
+        words = _Words(file.read())
+    words.encode(["x the The the. the,\nthe THE"])
+    assert list(words.words) == ["the"]
+
+
 def test_token_files_round_trip(spark, odd, odd_rows, scratch):
     write_token_ids(odd, f"{scratch}/ids", path(FILES[0]), 1)
     got = read_token_ids(spark, f"{scratch}/ids").orderBy("start").collect()
