@@ -30,8 +30,10 @@ from pyspark.sql import SparkSession
 CALL_CHARS = 200_000
 #: Characters cut into words at once.
 CUT_CHARS = 4_000_000
-#: Words remembered by a worker, about 100 MB; the memory starts anew when full.
-MEMORY_WORDS = 500_000
+#: Words remembered by a worker, about 60 MB; the memory starts anew when full.
+MEMORY_WORDS = 300_000
+#: Longer words are not remembered.
+MEMORY_CHARS = 50
 
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 #: A word of Latin letters, with a line break before it and a mark after it, as Arrow's expressions have it.
@@ -60,6 +62,8 @@ class SharedTokenizer:
             _built[self.digest] = (_Words if self.kind == ".json" else _Pieces)(self._content.value)
         for group in _groups(texts, CUT_CHARS):
             yield from _built[self.digest].encode(group)
+        # Workers live on, and other jobs on the executor need the memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _groups(texts: Iterable[str], most: int) -> Iterator[list[str]]:
@@ -95,7 +99,9 @@ class _Memory(dict[str, bytes]):
         self.learn = learn
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.learn(word)
+        ids = self.learn(word)
+        if len(word) <= MEMORY_CHARS:
+            self[word] = ids
         return ids
 
 

@@ -55,6 +55,14 @@ def test_a_word_is_remembered_once_whatever_stands_around_it():
     assert list(words.words) == ["the"]
 
 
+def test_very_long_words_are_encoded_but_not_remembered():
+    with open(path(FILES[0]), "rb") as file:
+        words = _Words(file.read())
+    text = "x the " + "y" * 1_000
+    assert words.encode([text])[0].tolist() == words.library.encode(text, add_special_tokens=False).ids
+    assert list(words.words) == ["the"]
+
+
 def test_token_files_round_trip(spark, odd, odd_rows, scratch):
     write_token_ids(odd, f"{scratch}/ids", path(FILES[0]), 1)
     got = read_token_ids(spark, f"{scratch}/ids").orderBy("start").collect()
